@@ -307,3 +307,113 @@ def courier_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
 
 def robust_courier_speed_job(spark: SparkSession, root: str) -> DataFrame:
     return robust_courier_speed(Tables(spark, root).runner_orders)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated as plain SQL over the raw tables (DuckDB dialect).
+
+from tablewise.functions.sqltext import CLEAN_RUNS, missing, rounded  # noqa: E402
+
+WEEKLY_SIGNUPS_SQL = """
+SELECT CAST(floor((registration_date - DATE '2021-01-01') / 7) + 1 AS INTEGER) AS week,
+  CAST(count(runner_id) AS BIGINT) AS runners_signed_up
+FROM runners GROUP BY 1
+"""
+
+AVG_PICKUP_MINUTES_SQL = f"""
+WITH {CLEAN_RUNS},
+p AS (SELECT r.runner_id, date_diff('second', c.order_time, r.pickup_time) AS secs
+      FROM customer_orders c JOIN clean_runs r ON c.order_id = r.order_id WHERE r.cancellation = '')
+SELECT runner_id, {rounded('sum(secs)', '60 * count(secs)')} AS avg_time FROM p GROUP BY runner_id
+"""
+
+PREP_TIME_BY_ORDER_SIZE_SQL = f"""
+WITH {CLEAN_RUNS},
+g AS (SELECT c.order_id, date_diff('second', c.order_time, r.pickup_time) AS secs, count(c.order_id) AS pizza_count
+      FROM clean_runs r LEFT JOIN customer_orders c ON r.order_id = c.order_id
+      WHERE r.cancellation = '' GROUP BY 1, 2)
+SELECT CAST(pizza_count AS BIGINT) AS pizza_count, {rounded('sum(secs)', '60 * count(secs)')} AS avg_time
+FROM g GROUP BY pizza_count
+"""
+
+AVG_DISTANCE_BY_CUSTOMER_SQL = f"""
+WITH {CLEAN_RUNS}
+SELECT c.customer_id, {rounded('sum(CAST(r.distance * 100 AS BIGINT))', '100 * count(r.distance)')} AS avg_distance
+FROM clean_runs r LEFT JOIN customer_orders c ON r.order_id = c.order_id
+WHERE r.cancellation = '' GROUP BY c.customer_id
+"""
+
+DELIVERY_TIME_RANGE_SQL = f"""
+WITH {CLEAN_RUNS}
+SELECT max(duration) AS max_delivery_time, min(duration) AS min_delivery_time,
+  max(duration) - min(duration) AS time_diff
+FROM clean_runs WHERE duration <> 0
+"""
+
+# Speeds in units of 1e-12 km/h, floored; their mean rounds half up to 2 places.
+_SPEED_E12 = "(CASE WHEN duration <> 0 THEN CAST(distance * 100 AS HUGEINT) * 600000000000 // duration END)"
+
+DELIVERY_SPEED_SQL = f"""
+WITH {CLEAN_RUNS}
+SELECT runner_id, order_id, {rounded(f'sum({_SPEED_E12})', f'count({_SPEED_E12}) * 1000000000000')} AS avg_speed
+FROM clean_runs WHERE distance IS NULL OR distance <> 0 GROUP BY runner_id, order_id
+"""
+
+DELIVERY_SUCCESS_RATE_SQL = f"""
+WITH s AS (SELECT runner_id, count(*) FILTER (WHERE {missing('cancellation')}) AS d, count(*) AS n
+           FROM runner_orders GROUP BY runner_id)
+SELECT runner_id, CAST((20000 * d + n) // (2 * n) AS DOUBLE) / 100 AS success_delivery_per FROM s
+"""
+
+CANCELLATION_BREAKDOWN_SQL = f"""
+SELECT runner_id, lower(trim(cancellation)) AS reason, CAST(count(*) AS BIGINT) AS cancelled_runs
+FROM runner_orders WHERE NOT {missing('cancellation')} GROUP BY 1, 2
+"""
+
+RUNNER_FIRST_DELIVERY_SQL = f"""
+WITH {CLEAN_RUNS},
+f AS (SELECT runner_id, min(pickup_time) AS first_pickup FROM clean_runs WHERE cancellation = '' GROUP BY runner_id)
+SELECT r.runner_id, r.registration_date, f.first_pickup,
+  CAST(CAST(f.first_pickup AS DATE) - r.registration_date AS INTEGER) AS days_to_first
+FROM runners r LEFT JOIN f ON r.runner_id = f.runner_id
+"""
+
+RATING_DISTRIBUTION_SQL = f"""
+SELECT r.runner_id, t.rating, CAST(count(*) AS BIGINT) AS ratings
+FROM ratings t LEFT JOIN (SELECT order_id, runner_id FROM runner_orders WHERE {missing('cancellation')}) r
+  ON t.order_id = r.order_id
+GROUP BY 1, 2
+"""
+
+PICKUP_DELAY_HISTOGRAM_SQL = f"""
+WITH {CLEAN_RUNS},
+o AS (SELECT order_id, min(order_time) AS t0 FROM customer_orders GROUP BY order_id),
+p AS (SELECT order_id, min(pickup_time) AS t1 FROM clean_runs WHERE cancellation = '' GROUP BY order_id),
+d AS (SELECT date_diff('second', o.t0, p.t1) AS delay FROM o JOIN p ON o.order_id = p.order_id)
+SELECT CAST(5 * floor(delay / 300) AS INTEGER) AS bucket_start, CAST(count(*) AS BIGINT) AS orders
+FROM d WHERE delay IS NOT NULL GROUP BY 1
+"""
+
+COURIER_SCORECARD_SQL = f"""
+WITH {CLEAN_RUNS},
+o AS (SELECT order_id, min(order_time) AS t0 FROM customer_orders GROUP BY order_id),
+x AS (SELECT r.*, date_diff('second', o.t0, r.pickup_time) AS secs,
+        CASE WHEN r.distance <> 0 AND r.duration <> 0
+             THEN CAST(r.distance * 100 AS HUGEINT) * 600000000000 // r.duration END AS sp
+      FROM clean_runs r LEFT JOIN o ON r.order_id = o.order_id),
+a AS (SELECT runner_id, count(*) AS runs, count(*) FILTER (WHERE cancellation = '') AS delivered,
+        sum(distance) FILTER (WHERE cancellation = '') AS km,
+        sum(sp) FILTER (WHERE cancellation = '') AS sps, count(sp) FILTER (WHERE cancellation = '') AS spn,
+        sum(secs) FILTER (WHERE cancellation = '') AS s, count(secs) FILTER (WHERE cancellation = '') AS n
+      FROM x GROUP BY runner_id),
+st AS (SELECT d.runner_id, sum(t.rating) AS rs, count(t.rating) AS rn
+       FROM (SELECT DISTINCT runner_id, order_id FROM clean_runs WHERE cancellation = '') d
+       JOIN ratings t ON d.order_id = t.order_id GROUP BY d.runner_id)
+SELECT r.runner_id, CAST(coalesce(a.runs, 0) AS BIGINT) AS runs, CAST(coalesce(a.delivered, 0) AS BIGINT) AS delivered,
+  {rounded('100 * a.delivered', 'coalesce(a.runs, 0)')} AS success_pct,
+  CAST(coalesce(a.km, 0) AS DECIMAL(20,2)) AS total_km,
+  {rounded('a.sps', 'a.spn * 1000000000000')} AS avg_speed,
+  {rounded('a.s', '60 * coalesce(a.n, 0)')} AS avg_pickup_minutes,
+  {rounded('st.rs', 'coalesce(st.rn, 0)')} AS avg_rating
+FROM runners r LEFT JOIN a ON r.runner_id = a.runner_id LEFT JOIN st ON r.runner_id = st.runner_id
+"""

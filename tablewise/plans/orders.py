@@ -276,3 +276,106 @@ def daily_delivery_kpis_job(spark: SparkSession, root: str) -> DataFrame:
 def customer_delivery_summary_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return customer_delivery_summary(t.customer_orders, t.runner_orders)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated as plain SQL over the raw tables (DuckDB dialect).
+
+from tablewise.functions.sqltext import CLEAN_ITEMS, CLEAN_RUNS, DELIVERED_PAIRS, missing  # noqa: E402
+
+ITEMS_ORDERED_SQL = "SELECT CAST(count(order_id) AS BIGINT) AS pizzas_ordered FROM customer_orders"
+
+UNIQUE_ORDERS_SQL = "SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS unique_customers_orders FROM customer_orders"
+
+DELIVERIES_BY_RUNNER_SQL = f"""
+SELECT runner_id, CAST(count(runner_id) AS BIGINT) AS successful_orders
+FROM runner_orders WHERE {missing('cancellation')} GROUP BY runner_id
+"""
+
+DELIVERED_BY_TYPE_SQL = f"""
+WITH {DELIVERED_PAIRS}
+SELECT d.pizza_id, n.pizza_name, CAST(count(*) AS BIGINT) AS pizzas_delivered
+FROM delivered_pairs d LEFT JOIN pizza_names n ON d.pizza_id = n.pizza_id
+WHERE d.pizza_id IS NOT NULL GROUP BY d.pizza_id, n.pizza_name
+"""
+
+ORDERED_BY_CUSTOMER_TYPE_SQL = """
+SELECT c.customer_id, c.pizza_id, n.pizza_name, CAST(count(*) AS BIGINT) AS pizzas_ordered
+FROM customer_orders c LEFT JOIN pizza_names n ON c.pizza_id = n.pizza_id
+WHERE c.pizza_id IS NOT NULL GROUP BY c.customer_id, c.pizza_id, n.pizza_name
+"""
+
+LARGEST_DELIVERY_SQL = f"""
+WITH {DELIVERED_PAIRS}
+SELECT order_id, CAST(count(*) AS BIGINT) AS pizzas_delivered FROM delivered_pairs
+WHERE pizza_id IS NOT NULL GROUP BY order_id ORDER BY pizzas_delivered DESC, order_id LIMIT 1
+"""
+
+CHANGE_COUNTS_SQL = f"""
+WITH {CLEAN_ITEMS}
+SELECT c.customer_id,
+  CAST(sum(CASE WHEN c.exclusions = '' OR c.extras = '' THEN 1 ELSE 0 END) AS BIGINT) AS no_of_changed_pizzas,
+  CAST(sum(CASE WHEN c.exclusions <> '' AND c.extras <> '' THEN 1 ELSE 0 END) AS BIGINT) AS no_of_unchanged_pizzas
+FROM clean_items c JOIN runner_orders r ON c.order_id = r.order_id
+WHERE {missing('r.cancellation')} GROUP BY c.customer_id
+"""
+
+BOTH_CHANGES_COUNT_SQL = f"""
+WITH {CLEAN_ITEMS}
+SELECT CAST(count(*) AS BIGINT) AS pizzas_with_exclusions_and_extras
+FROM clean_items c JOIN runner_orders r ON c.order_id = r.order_id
+WHERE {missing('r.cancellation')} AND c.pizza_id IS NOT NULL AND c.exclusions <> '' AND c.extras <> ''
+"""
+
+VOLUME_BY_HOUR_SQL = """
+SELECT CAST(hour(order_time) AS INTEGER) AS hours, CAST(count(*) AS BIGINT) AS pizzas_ordered
+FROM customer_orders GROUP BY 1
+"""
+
+VOLUME_BY_WEEKDAY_SQL = """
+SELECT strftime(order_time, '%A') AS day, CAST(count(*) AS BIGINT) AS orders
+FROM customer_orders GROUP BY 1
+"""
+
+VOLUME_BY_WEEKDAY_HOUR_SQL = """
+SELECT strftime(order_time, '%A') AS day, CAST(hour(order_time) AS INTEGER) AS hours,
+  CAST(count(*) AS BIGINT) AS pizzas_ordered, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1, 2
+"""
+
+ORPHAN_RECORDS_SQL = """
+SELECT order_id, 'no_run' AS side, CAST(count(*) AS BIGINT) AS rows FROM customer_orders
+WHERE order_id NOT IN (SELECT order_id FROM runner_orders) GROUP BY order_id
+UNION ALL
+SELECT order_id, 'no_items' AS side, CAST(count(*) AS BIGINT) AS rows FROM runner_orders
+WHERE order_id NOT IN (SELECT order_id FROM customer_orders) GROUP BY order_id
+"""
+
+DAILY_DELIVERY_KPIS_SQL = f"""
+WITH {CLEAN_RUNS},
+o AS (SELECT order_id, min(order_time) AS t, count(*) AS pizzas,
+        sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS revenue
+      FROM customer_orders GROUP BY order_id),
+r AS (SELECT order_id, bool_or(cancellation = '') AS delivered,
+        max(CASE WHEN cancellation = '' THEN distance END) AS km
+      FROM clean_runs GROUP BY order_id)
+SELECT CAST(o.t AS DATE) AS order_day, CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(o.pizzas) AS BIGINT) AS pizzas,
+  CAST(count(*) FILTER (WHERE r.delivered) AS BIGINT) AS delivered_orders,
+  CAST(count(*) FILTER (WHERE r.order_id IS NOT NULL AND NOT r.delivered) AS BIGINT) AS cancelled_orders,
+  CAST(coalesce(sum(o.revenue) FILTER (WHERE r.delivered), 0) AS BIGINT) AS revenue,
+  CAST(coalesce(sum(r.km) FILTER (WHERE r.delivered), 0) AS DECIMAL(20,2)) AS km
+FROM o LEFT JOIN r ON o.order_id = r.order_id
+WHERE o.t IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_DELIVERY_SUMMARY_SQL = f"""
+WITH s AS (SELECT order_id, bool_or({missing('cancellation')}) AS delivered FROM runner_orders GROUP BY order_id)
+SELECT c.customer_id, CAST(count(DISTINCT c.order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS pizzas,
+  CAST(count(DISTINCT c.order_id) FILTER (WHERE s.delivered) AS BIGINT) AS delivered_orders,
+  CAST(count(DISTINCT c.order_id) FILTER (WHERE NOT s.delivered) AS BIGINT) AS cancelled_orders,
+  CAST(coalesce(sum(CASE WHEN c.pizza_id = 1 THEN 12 ELSE 10 END) FILTER (WHERE s.delivered), 0) AS BIGINT) AS revenue,
+  min(c.order_time) AS first_order, max(c.order_time) AS last_order
+FROM customer_orders c LEFT JOIN s ON c.order_id = s.order_id
+WHERE c.customer_id IS NOT NULL GROUP BY c.customer_id
+"""
