@@ -21,6 +21,7 @@ from tablewise.functions.columns import (
     whole_seconds,
 )
 from tablewise.plans.cleaning import clean_deliveries, delivered_runs
+from tablewise.functions.sqltext import CLEAN_RUNS, missing, rounded
 from tablewise.sources.readers import Tables
 from tablewise.sources.store import cut_lineage
 
@@ -247,6 +248,22 @@ def robust_courier_speed(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+
+# Ratings at or below this score raise an alert.
+LOW_RATING_MAX = 2
+
+
+def low_rating_alerts(ratings: DataFrame, clean_runs: DataFrame) -> DataFrame:
+    """One alert per low ratings row and delivered cleaned run of the same order.
+
+    Works on batch and streaming inputs alike.
+    """
+    low = ratings.where(F.col("rating").between(1, LOW_RATING_MAX))
+    delivered = clean_runs.where(F.col("cancellation") == "")
+    return low.join(delivered, "order_id").select(
+        "order_id", "runner_id", "rating", "comments", "distance", "duration"
+    )
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -312,7 +329,6 @@ def robust_courier_speed_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # The same results stated as plain SQL over the raw tables (DuckDB dialect).
 
-from tablewise.functions.sqltext import CLEAN_RUNS, missing, rounded  # noqa: E402
 
 WEEKLY_SIGNUPS_SQL = """
 SELECT CAST(floor((registration_date - DATE '2021-01-01') / 7) + 1 AS INTEGER) AS week,

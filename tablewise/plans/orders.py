@@ -9,7 +9,9 @@ share of all rows from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import (
@@ -19,6 +21,7 @@ from tablewise.functions.columns import (
 )
 from tablewise.operators.relational import top_one
 from tablewise.plans.cleaning import clean_deliveries, clean_order_lists
+from tablewise.functions.sqltext import CLEAN_ITEMS, CLEAN_RUNS, DELIVERED_PAIRS, missing
 from tablewise.sources.readers import Tables
 
 
@@ -211,6 +214,74 @@ def customer_delivery_summary(customer_orders: DataFrame, runner_orders: DataFra
     )
 
 
+
+# Orders more than this far apart belong to different sessions.
+SESSION_GAP_MINUTES = 60
+
+
+def _micros(ts: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col(ts))
+
+
+def order_sessions(per_order: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions of each customer's orders, split where the gap exceeds ``gap_minutes``.
+
+    ``per_order`` holds one row per (customer_id, order_id) with the order's
+    time and its pizza count.  Orders are cut into time buckets one gap wide:
+    an order's predecessor is found within its bucket, or else is the latest
+    order of the customer's previous non-empty bucket; a session start found
+    the same way is carried forward.  Every window is partitioned by customer
+    and bucket, or runs over one row per bucket, so a customer with a huge
+    number of orders is spread over many tasks instead of one.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    keys = ["customer_id", "__b"]
+    o = per_order.withColumn("__t", _micros("order_time")).withColumn("__b", F.floor(F.col("__t") / gap))
+    in_bucket = Window.partitionBy(*keys).orderBy("__t", "order_id")
+    across = Window.partitionBy("customer_id").orderBy("__b")
+    last_before = (
+        o.groupBy(*keys)
+        .agg(F.max("__t").alias("__m"))
+        .select(*keys, F.lag("__m").over(across).alias("__pb"))
+    )
+    prev = F.coalesce(F.lag("__t").over(in_bucket), F.col("__pb"))
+    flagged = o.join(last_before, keys).withColumn(
+        "__s", F.when(prev.isNull() | (F.col("__t") - prev > gap), F.col("__t"))
+    )
+    carried = (
+        flagged.groupBy(*keys)
+        .agg(F.max("__s").alias("__ls"))
+        .select(
+            *keys,
+            F.max("__ls").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
+        )
+    )
+    started = flagged.withColumn(
+        "__start", F.max("__s").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    ).join(carried, keys)
+    session = F.coalesce(F.col("__start"), F.col("__carry"))
+    return (
+        started.groupBy("customer_id", session.alias("__sid"))
+        .agg(
+            F.min("order_time").alias("session_start"),
+            F.max("order_time").alias("session_end"),
+            F.count("order_id").alias("orders"),
+            F.sum("pizzas").alias("pizzas"),
+        )
+        .drop("__sid")
+    )
+
+
+def orders_per_customer(customer_orders: DataFrame) -> DataFrame:
+    """One row per (customer, order): earliest order time and number of pizza rows.
+
+    Rows without a customer or an order time are left out.
+    """
+    rows = customer_orders.where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull())
+    return rows.groupBy("customer_id", "order_id").agg(
+        F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("pizzas")
+    )
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -281,7 +352,6 @@ def customer_delivery_summary_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # The same results stated as plain SQL over the raw tables (DuckDB dialect).
 
-from tablewise.functions.sqltext import CLEAN_ITEMS, CLEAN_RUNS, DELIVERED_PAIRS, missing  # noqa: E402
 
 ITEMS_ORDERED_SQL = "SELECT CAST(count(order_id) AS BIGINT) AS pizzas_ordered FROM customer_orders"
 
