@@ -37,11 +37,22 @@ def weekly_signups(runners: DataFrame, anchor: dt.date = SIGNUP_ANCHOR) -> DataF
     return runners.groupBy(week.alias("week")).agg(F.count("runner_id").alias("runners_signed_up"))
 
 
+def _items_per_time(customer_orders: DataFrame) -> DataFrame:
+    """Pizza rows counted per (order, order time): the weight each run is paired with."""
+    return customer_orders.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("k"))
+
+
 def avg_pickup_minutes(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Mean order-to-pickup minutes per courier over delivered pizza rows."""
-    pairs = customer_orders.join(delivered_runs(runner_orders), "order_id")
+    """Mean order-to-pickup minutes per courier over delivered pizza rows.
+
+    Each delivered run meets its order's pizza rows counted per order time,
+    so the mean over pizza-and-run pairs is formed without the pairs.
+    """
+    pairs = _items_per_time(customer_orders).join(delivered_runs(runner_orders), "order_id")
     secs = whole_seconds("order_time", "pickup_time")
-    agg = pairs.groupBy("runner_id").agg(F.sum(secs).alias("s"), F.count(secs).alias("n"))
+    agg = pairs.groupBy("runner_id").agg(
+        F.sum(secs * F.col("k")).alias("s"), F.sum(F.when(secs.isNotNull(), F.col("k"))).alias("n")
+    )
     return agg.select("runner_id", round_ratio("s", F.col("n") * 60).alias("avg_time"))
 
 
@@ -52,22 +63,28 @@ def prep_time_by_order_size(customer_orders: DataFrame, runner_orders: DataFrame
     pizza rows fall into one group of size 0 with no time.
     """
     runs = delivered_runs(runner_orders).alias("r")
-    items = customer_orders.alias("c")
+    items = _items_per_time(customer_orders).alias("c")
     pairs = runs.join(items, F.col("r.order_id") == F.col("c.order_id"), "left")
     secs = whole_seconds(F.col("c.order_time"), F.col("r.pickup_time"))
     groups = pairs.groupBy(F.col("c.order_id").alias("order_id"), secs.alias("secs")).agg(
-        F.count(F.col("c.order_id")).alias("pizza_count")
+        F.coalesce(F.sum("c.k"), F.lit(0)).cast("long").alias("pizza_count")
     )
     agg = groups.groupBy("pizza_count").agg(F.sum("secs").alias("s"), F.count("secs").alias("n"))
     return agg.select("pizza_count", round_ratio("s", F.col("n") * 60).alias("avg_time"))
 
 
 def avg_distance_by_customer(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Mean delivery distance per customer over delivered pizza rows."""
+    """Mean delivery distance per customer over delivered pizza rows.
+
+    Runs meet their order's pizza rows counted per customer; a run whose
+    order has no pizza rows counts once, under no customer.
+    """
     runs = delivered_runs(runner_orders)
-    pairs = runs.join(customer_orders.select("order_id", "customer_id"), "order_id", "left")
+    per_customer = customer_orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("k"))
+    pairs = runs.join(per_customer, "order_id", "left").withColumn("k", F.coalesce("k", F.lit(1)))
     agg = pairs.groupBy("customer_id").agg(
-        F.sum("distance").alias("s"), F.count("distance").alias("n")
+        F.sum(F.col("distance") * F.col("k")).alias("s"),
+        F.sum(F.when(F.col("distance").isNotNull(), F.col("k"))).alias("n"),
     )
     return agg.select("customer_id", round_decimal_mean("s", "n").alias("avg_distance"))
 

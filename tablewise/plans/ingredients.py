@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tablewise.functions.columns import leading_int, parse_ids
 from tablewise.operators.relational import explode_id_list, number_rows, top_one
 from tablewise.plans.cleaning import ITEM_COLUMNS, clean_order_lists, normalize_recipes
-from tablewise.plans.orders import delivered_pairs
+from tablewise.plans.orders import delivered_items
+from tablewise.functions.sqltext import DELIVERED_PAIRS, id_rows
 from tablewise.sources.readers import Tables
 from tablewise.sources.store import cut_lineage, read_stored, store_table, table_location, stored_exists
 
@@ -159,13 +160,13 @@ def ingredient_usage(
 ) -> DataFrame:
     """How often each topping went into delivered pizzas: recipe less exclusions plus extras.
 
-    Delivered pairs are first counted per (type, exclusion set), so the
+    Delivered pizzas are first counted per (type, exclusion set), so the
     recipe expansion runs over distinct combinations rather than pizza rows.
     """
-    pairs = delivered_pairs(customer_orders, runner_orders)
-    excluded = pairs.groupBy(
+    items = delivered_items(customer_orders, runner_orders)
+    excluded = items.groupBy(
         "pizza_id", F.array_sort(F.array_distinct(F.coalesce(parse_ids("exclusions"), F.array()))).alias("ex")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    ).agg(F.sum("runs").alias("n"))
     recipe = normalize_recipes(pizza_recipes).distinct().withColumnRenamed("standard_toppings", "topping_id")
     standard = (
         excluded.join(recipe, "pizza_id")
@@ -173,8 +174,8 @@ def ingredient_usage(
         .groupBy("topping_id")
         .agg(F.sum("n").alias("n"))
     )
-    extra = explode_id_list(pairs.select("extras"), "extras").groupBy("topping_id").agg(
-        F.count(F.lit(1)).alias("n")
+    extra = explode_id_list(items.select("extras", "runs"), "extras").groupBy("topping_id").agg(
+        F.sum("runs").alias("n")
     )
     totals = standard.unionByName(extra).groupBy("topping_id").agg(F.sum("n").cast("long").alias("times_used"))
     return (
@@ -308,3 +309,23 @@ def extend_menu_job(
     names = store_table(cut_lineage(names), "pizza_names", store)
     recipes = store_table(cut_lineage(recipes), "pizza_recipes", store)
     return menu_listing(names, recipes)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated as plain SQL over the raw tables (DuckDB dialect).
+
+INGREDIENT_USAGE_SQL = f"""
+WITH {DELIVERED_PAIRS},
+pairs AS (SELECT row_number() OVER () AS pid, pizza_id, exclusions, extras FROM delivered_pairs),
+std AS (SELECT DISTINCT pizza_id, id FROM {id_rows('pizza_recipes', 'toppings', 'pizza_id')}),
+excl AS (SELECT DISTINCT pid, id FROM {id_rows('pairs', 'exclusions', 'pid')}),
+kept AS (
+  SELECT p.pid, s.id FROM pairs p JOIN std s ON p.pizza_id = s.pizza_id
+  WHERE NOT EXISTS (SELECT 1 FROM excl e WHERE e.pid = p.pid AND e.id = s.id)
+),
+ext AS (SELECT pid, id FROM {id_rows('pairs', 'extras', 'pid')}),
+tot AS (SELECT id, count(*) AS n FROM (SELECT id FROM kept UNION ALL SELECT id FROM ext) GROUP BY id)
+SELECT t.topping_id, t.topping_name, CAST(tot.n AS BIGINT) AS times_used
+FROM tot JOIN pizza_toppings t ON t.topping_id = tot.id
+WHERE tot.n > 0
+"""

@@ -1,10 +1,11 @@
 """Order-volume analyses over pizza rows and courier runs.
 
-A *pair* joins a pizza row to a courier row of the same order; the order id
-bounds both sides of that join (an order holds at most a few dozen pizzas
-and courier rows), so the join never fans out.  Customer-level results rely
-on partial aggregation, which keeps the catering account that holds a large
-share of all rows from landing in one task.
+Several results count *pairs*: a pizza row with a delivered courier row of
+the same order.  Pairs are never built one by one.  Courier rows are first
+counted per order, and each pizza row carries that count as its weight, so
+every join here is many-to-one and a busy order or customer never multiplies
+rows.  Customer-level results rely on partial aggregation, which keeps a
+customer holding a large share of all rows from landing in one task.
 """
 
 from __future__ import annotations
@@ -25,12 +26,18 @@ from tablewise.functions.sqltext import CLEAN_ITEMS, CLEAN_RUNS, DELIVERED_PAIRS
 from tablewise.sources.readers import Tables
 
 
-def delivered_pairs(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Each pizza row with each delivered courier row of its order.
+def delivered_items(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Pizza rows of delivered orders, each weighted by its order's delivered courier rows.
 
-    A repeated courier row pairs twice, as the raw feed states it.
+    ``runs`` is the number of delivered courier rows of the row's order (a
+    repeated courier row counts twice, as the raw feed states it), so summing
+    ``runs`` counts pizza-and-run pairs without forming them.
     """
-    runs = runner_orders.where(is_delivered("cancellation")).select("order_id", "runner_id")
+    runs = (
+        runner_orders.where(is_delivered("cancellation"))
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("runs"))
+    )
     return customer_orders.join(runs, "order_id")
 
 
@@ -61,10 +68,10 @@ def deliveries_by_runner(runner_orders: DataFrame) -> DataFrame:
 def delivered_by_type(customer_orders: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Delivered pizzas per pizza type."""
     counts = (
-        delivered_pairs(customer_orders, runner_orders)
+        delivered_items(customer_orders, runner_orders)
         .where(F.col("pizza_id").isNotNull())
         .groupBy("pizza_id")
-        .agg(F.count(F.lit(1)).alias("pizzas_delivered"))
+        .agg(F.sum("runs").alias("pizzas_delivered"))
     )
     return counts.join(pizza_names, "pizza_id", "left").select("pizza_id", "pizza_name", "pizzas_delivered")
 
@@ -84,14 +91,19 @@ def ordered_by_customer_type(customer_orders: DataFrame, pizza_names: DataFrame)
 def largest_delivery(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """The delivered order with the most pizzas; ties go to the lowest order id."""
     counts = (
-        delivered_pairs(customer_orders, runner_orders)
+        delivered_items(customer_orders, runner_orders)
         .where(F.col("pizza_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("pizzas_delivered"))
+        .agg(F.sum("runs").alias("pizzas_delivered"))
     )
     return top_one(counts, "pizzas_delivered", ["order_id"])
 
 
+def _weighted_count(test: Column) -> Column:
+    """Pairs passing ``test``: the sum of ``runs`` over pizza rows passing it."""
+    return F.coalesce(F.sum(F.when(test, F.col("runs"))), F.lit(0)).cast("long")
+
+
 def change_counts(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Delivered pizzas per customer by the two list tests.
 
@@ -99,19 +111,19 @@ def change_counts(customer_orders: DataFrame, runner_orders: DataFrame) -> DataF
     "unchanged" when both are filled; the names are historical and the two
     columns always add up to the customer's delivered pairs.
     """
-    pairs = delivered_pairs(clean_order_lists(customer_orders), runner_orders)
+    items = delivered_items(clean_order_lists(customer_orders), runner_orders)
     either_empty = (F.col("exclusions") == "") | (F.col("extras") == "")
-    return pairs.groupBy("customer_id").agg(
-        F.count_if(either_empty).alias("no_of_changed_pizzas"),
-        F.count_if(~either_empty).alias("no_of_unchanged_pizzas"),
+    return items.groupBy("customer_id").agg(
+        _weighted_count(either_empty).alias("no_of_changed_pizzas"),
+        _weighted_count(~either_empty).alias("no_of_unchanged_pizzas"),
     )
 
 
 def both_changes_count(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Delivered pizzas with both exclusions and extras."""
-    pairs = delivered_pairs(clean_order_lists(customer_orders), runner_orders)
+    items = delivered_items(clean_order_lists(customer_orders), runner_orders)
     both = F.col("pizza_id").isNotNull() & (F.col("exclusions") != "") & (F.col("extras") != "")
-    return pairs.agg(F.count_if(both).alias("pizzas_with_exclusions_and_extras"))
+    return items.agg(_weighted_count(both).alias("pizzas_with_exclusions_and_extras"))
 
 
 def volume_by_hour(customer_orders: DataFrame) -> DataFrame:
