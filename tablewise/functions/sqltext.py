@@ -51,6 +51,10 @@ clean_runs AS (
   )
 )"""
 
+# Speeds in units of 1e-12 km/h, floored; a mean of them rounds half up to
+# 2 places with rounded(sum(SPEED_E12), count(SPEED_E12) * 10**12).
+SPEED_E12 = "(CASE WHEN duration <> 0 THEN CAST(distance * 100 AS HUGEINT) * 600000000000 // duration END)"
+
 # Pizza rows with both lists '' when missing.
 CLEAN_ITEMS = f"""
 clean_items AS (

@@ -21,7 +21,7 @@ from tablewise.functions.columns import (
     whole_seconds,
 )
 from tablewise.plans.cleaning import clean_deliveries, delivered_runs
-from tablewise.functions.sqltext import CLEAN_RUNS, missing, rounded
+from tablewise.functions.sqltext import CLEAN_RUNS, SPEED_E12, missing, rounded
 from tablewise.sources.readers import Tables
 from tablewise.sources.store import cut_lineage
 
@@ -383,12 +383,10 @@ SELECT max(duration) AS max_delivery_time, min(duration) AS min_delivery_time,
 FROM clean_runs WHERE duration <> 0
 """
 
-# Speeds in units of 1e-12 km/h, floored; their mean rounds half up to 2 places.
-_SPEED_E12 = "(CASE WHEN duration <> 0 THEN CAST(distance * 100 AS HUGEINT) * 600000000000 // duration END)"
 
 DELIVERY_SPEED_SQL = f"""
 WITH {CLEAN_RUNS}
-SELECT runner_id, order_id, {rounded(f'sum({_SPEED_E12})', f'count({_SPEED_E12}) * 1000000000000')} AS avg_speed
+SELECT runner_id, order_id, {rounded(f'sum({SPEED_E12})', f'count({SPEED_E12}) * 1000000000000')} AS avg_speed
 FROM clean_runs WHERE distance IS NULL OR distance <> 0 GROUP BY runner_id, order_id
 """
 

@@ -11,6 +11,7 @@ from tablewise.plans.cleaning import (
     clean_order_items,
     clean_order_lists,
 )
+from tablewise.functions.sqltext import CLEAN_ITEMS, CLEAN_RUNS, SPEED_E12, rounded
 from tablewise.sources import schemas
 from tablewise.sources.readers import Tables
 from tablewise.sources.store import read_stored, store_table
@@ -32,16 +33,26 @@ REPORT_COLUMNS = [
 def delivery_report_from_clean(items: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:
     """One wide row per delivered order, from already cleaned pizza and courier rows.
 
-    Pizza rows meet the delivered runs of their order and are summarised per
-    (order, customer, time); each summary then meets every courier row and
-    every rating of its order.  All joins are on the order id, which bounds
-    both sides, so none of them fans out beyond an order's own rows.
+    The report is defined over pairs of a pizza row and a delivered run of
+    its order, grouped by (order, customer, order time).  Both sides are
+    summarised per order first: pizza rows per group, delivered runs per
+    order (their count and mean speed).  The pair count of a group is then
+    the product of its pizza count and its order's run count, and the mean
+    speed over pairs equals the mean over runs, so no pair is ever formed.
+    Each group then meets every courier row and every rating of its order,
+    which is the shape of the report itself.
     """
-    delivered = runs.where(F.col("cancellation") == "").select("order_id", "distance", "duration")
-    pairs = items.select("order_id", "customer_id", "order_time", "pizza_id").join(delivered, "order_id")
-    groups = pairs.groupBy("order_id", "customer_id", "order_time").agg(
-        F.count("pizza_id").alias("no_of_pizzas"),
-        F.round(F.avg(speed_kmh("distance", "duration")), 2).cast("double").alias("avg_speed"),
+    delivered = runs.where(F.col("cancellation") == "").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("__runs"),
+        F.avg(speed_kmh("distance", "duration")).alias("__speed"),
+    )
+    groups = items.groupBy("order_id", "customer_id", "order_time").agg(F.count("pizza_id").alias("__pizzas"))
+    groups = groups.join(delivered, "order_id").select(
+        "order_id",
+        "customer_id",
+        "order_time",
+        (F.col("__pizzas") * F.col("__runs")).alias("no_of_pizzas"),
+        F.round(F.col("__speed"), 2).cast("double").alias("avg_speed"),
     )
     with_runs = groups.join(runs.select("order_id", "runner_id", "pickup_time", "duration"), "order_id")
     rated = with_runs.join(ratings.select("order_id", "rating"), "order_id", "left")
@@ -102,3 +113,26 @@ def refresh_delivery_reports(spark: SparkSession, root: str, store: str | None =
     runs = read_stored(spark, "runner_orders_clean", store)
     report = delivery_report_from_clean(items, runs, t.ratings)
     return store_table(report, "delivery_report", store).select(*REPORT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same result stated as plain SQL over the raw tables (DuckDB dialect),
+# forming the pizza-and-run pairs literally.
+
+DELIVERY_REPORT_SQL = f"""
+WITH {CLEAN_ITEMS}, {CLEAN_RUNS},
+pairs AS (
+  SELECT c.order_id, c.customer_id, c.order_time, c.pizza_id, r.distance, r.duration
+  FROM clean_items c JOIN clean_runs r ON c.order_id = r.order_id WHERE r.cancellation = ''
+),
+g AS (
+  SELECT order_id, customer_id, order_time, count(pizza_id) AS no_of_pizzas,
+    {rounded(f'sum({SPEED_E12})', f'count({SPEED_E12}) * 1000000000000')} AS avg_speed
+  FROM pairs GROUP BY order_id, customer_id, order_time
+)
+SELECT g.order_id, g.customer_id, r.runner_id, t.rating, g.order_time, r.pickup_time,
+  {rounded("date_diff('second', g.order_time, r.pickup_time)", '60')} AS time_diff,
+  r.duration, g.avg_speed, CAST(g.no_of_pizzas AS BIGINT) AS no_of_pizzas
+FROM g JOIN clean_runs r ON g.order_id = r.order_id
+LEFT JOIN ratings t ON t.order_id = g.order_id
+"""
