@@ -17,6 +17,7 @@ from tablewise.functions.columns import (
     parse_pickup,
 )
 from tablewise.operators.relational import explode_id_list, number_rows
+from tablewise.functions.sqltext import CLEAN_ITEMS, CLEAN_RUNS, id_rows
 from tablewise.sources.readers import Tables
 from tablewise.sources.store import store_table
 
@@ -114,3 +115,37 @@ def normalize_recipes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_item_toppings_job(spark: SparkSession, root: str) -> DataFrame:
     return explode_item_toppings(Tables(spark, root).customer_orders)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated as plain SQL over the raw tables (DuckDB dialect).
+
+_ITEM_ORDER = ", ".join(f"{c} NULLS FIRST" for c in ITEM_COLUMNS)
+
+CLEAN_ORDER_ITEMS_SQL = f"""
+WITH {CLEAN_ITEMS}
+SELECT CAST(row_number() OVER (ORDER BY {_ITEM_ORDER}) AS BIGINT) AS record_id,
+  order_id, customer_id, pizza_id, exclusions, extras, order_time
+FROM clean_items
+"""
+
+CLEAN_DELIVERIES_SQL = f"""
+WITH {CLEAN_RUNS}
+SELECT order_id, runner_id, pickup_time, distance, duration, cancellation FROM clean_runs
+"""
+
+NORMALIZE_RECIPES_SQL = f"""
+SELECT pizza_id, id AS standard_toppings FROM {id_rows('pizza_recipes', 'toppings', 'pizza_id')}
+"""
+
+EXPLODE_ITEM_TOPPINGS_SQL = f"""
+WITH {CLEAN_ITEMS},
+numbered AS (
+  SELECT CAST(row_number() OVER (ORDER BY {_ITEM_ORDER}) AS BIGINT) AS record_id, * FROM clean_items
+)
+SELECT record_id, order_id, 'exclusion' AS kind, CAST(pos AS INTEGER) AS position, id AS topping_id
+FROM {id_rows('numbered', 'exclusions', 'record_id, order_id')}
+UNION ALL
+SELECT record_id, order_id, 'extra' AS kind, CAST(pos AS INTEGER) AS position, id AS topping_id
+FROM {id_rows('numbered', 'extras', 'record_id, order_id')}
+"""

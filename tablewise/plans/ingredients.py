@@ -329,3 +329,38 @@ SELECT t.topping_id, t.topping_name, CAST(tot.n AS BIGINT) AS times_used
 FROM tot JOIN pizza_toppings t ON t.topping_id = tot.id
 WHERE tot.n > 0
 """
+
+TOP_EXTRA_SQL = f"""
+WITH ids AS {id_rows('customer_orders', 'extras')},
+c AS (SELECT id, count(*) AS n FROM ids GROUP BY id),
+w AS (SELECT id FROM c ORDER BY n DESC, id LIMIT 1)
+SELECT (SELECT t.topping_name FROM w LEFT JOIN pizza_toppings t ON t.topping_id = w.id) AS most_added_extra
+"""
+
+TOP_EXCLUSION_SQL = f"""
+WITH ids AS {id_rows('customer_orders', 'exclusions')},
+c AS (
+  SELECT t.topping_id, t.topping_name, count(*) AS n
+  FROM ids JOIN pizza_toppings t ON t.topping_id = ids.id GROUP BY t.topping_id, t.topping_name
+)
+SELECT topping_name AS most_common_exclusion FROM c ORDER BY n DESC, topping_id LIMIT 1
+"""
+
+TOPPING_PAIR_COUNTS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, extras FROM customer_orders),
+ids AS (SELECT DISTINCT rid, id FROM {id_rows('r', 'extras', 'rid')})
+SELECT a.id AS topping_a, b.id AS topping_b, CAST(count(*) AS BIGINT) AS pizzas
+FROM ids a JOIN ids b ON a.rid = b.rid AND a.id < b.id
+GROUP BY a.id, b.id
+"""
+
+STANDARD_INGREDIENTS_SQL = f"""
+WITH n AS {id_rows('pizza_recipes', 'toppings', 'pizza_id')},
+named AS (
+  SELECT pn.pizza_name, n.id, t.topping_name
+  FROM n LEFT JOIN pizza_names pn ON pn.pizza_id = n.pizza_id
+  LEFT JOIN pizza_toppings t ON t.topping_id = n.id
+)
+SELECT pizza_name, string_agg(topping_name, ',' ORDER BY id) AS standard_ingredients
+FROM named GROUP BY pizza_name
+"""
