@@ -136,3 +136,8 @@ SELECT g.order_id, g.customer_id, r.runner_id, t.rating, g.order_time, r.pickup_
 FROM g JOIN clean_runs r ON g.order_id = r.order_id
 LEFT JOIN ratings t ON t.order_id = g.order_id
 """
+
+# The refresh job returns the stored report: the same rows as the report itself.
+REFRESH_DELIVERY_REPORTS_SQL = DELIVERY_REPORT_SQL
+
+STORE_ORDER_RATINGS_SQL = "SELECT order_id, rating, comments FROM ratings"

@@ -36,6 +36,6 @@ def source(request, data_dir):
 @pytest.mark.parametrize("mod,name,sql", list(_cases()))
 def test_matches_reference_sql(spark, source, mod, name, sql):
     root, con = source
-    job = getattr(mod, f"{name}_job")
+    job = getattr(mod, f"{name}_job", None) or getattr(mod, name)
     problems = compare_with_sql(job(spark, root), con, sql)
     assert not problems, problems
