@@ -45,12 +45,12 @@ def byte_tokens(text: bytes) -> Tokens:
     return Tokens(text, place[:-1], place[1:], BYTE_HASHES[np.frombuffer(text, np.uint8)])
 
 
-def _places(transform: np.ndarray, texts: int) -> np.ndarray:
-    """For each row, the row of the suffix that its symbol starts (texts' ends come first)."""
+def _places(transform: np.ndarray, texts: int, rows: np.ndarray) -> np.ndarray:
+    """For each of ``rows``, the row of the suffix that its symbol starts (texts' ends come first)."""
     order = np.argsort(transform, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return place + texts - np.count_nonzero(transform == 0)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return place[rows].astype(np.int64) + (texts - np.count_nonzero(transform == 0))
 
 
 def transform_of(texts: list[bytes]) -> np.ndarray:
@@ -67,7 +67,7 @@ def transform_of(texts: list[bytes]) -> np.ndarray:
         if not len(live):
             return transform
         column += 1
-        new = _places(transform, len(texts))[row]
+        new = _places(transform, len(texts), row)
         before = np.where(
             size[live] > column, data[np.maximum(end[live] - column - 1, 0)], 0
         ).astype(np.uint8)
@@ -83,7 +83,8 @@ def repeated_windows(texts: list[bytes], window: int) -> np.ndarray:
     size = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     end = np.cumsum(size)
-    place = _places(transform_of(texts), len(texts))
+    transform = transform_of(texts)
+    place = _places(transform, len(texts), np.arange(len(transform)))
     start = np.full(len(place), -1)  # by row of the suffix order; -1 if shorter than a window
     row, live = np.arange(len(texts)), np.arange(len(texts))
     for column in range(1, int(size.max()) + 1):
@@ -103,6 +104,31 @@ def repeated_windows(texts: list[bytes], window: int) -> np.ndarray:
     return same[np.repeat(end - size, count) + inside]
 
 
+def _matchable(
+    texts: list[bytes], group: np.ndarray, gram: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """First and last-but-one window of each text that another text can equal; equal ends if none.
+
+    A window reaches at least half its remaining length to one side of the
+    minimiser, so texts with an equal window agree on that much left or right.
+    Where they agree on one side only, the windows that lean to it are left.
+    """
+    half = (window - GROUP_BYTES) // 2
+    shared = np.zeros((2, len(texts)), bool)
+    for side, shift in enumerate((-half, GROUP_BYTES)):
+        met: dict[tuple[int, bytes], int] = {}
+        for i, (text, g, at) in enumerate(zip(texts, group.tolist(), (gram + shift).tolist())):
+            if at >= 0 and len(near := text[at : at + half]) == half:
+                j = met.setdefault((g, near), i)
+                if j != i:
+                    shared[side, i] = shared[side, j] = True
+    left, right = shared
+    count = np.fromiter(map(len, texts), np.int64, len(texts)) - window + 1
+    first = np.where(left, 0, np.maximum(0, gram - half))
+    last = np.where(right, count, np.minimum(count, gram - half + 1))
+    return first, np.where(left | right, np.maximum(first, last), first)
+
+
 def _repeats(rows: pa.Table, window: int) -> pa.Table:
     """Spans of the windows in one bucket that start anywhere else too."""
     records, strings, bare = windows.unpack_runs(rows)
@@ -124,26 +150,31 @@ def _repeats(rows: pa.Table, window: int) -> pa.Table:
     records, text_of = records[fresh], text_of[fresh]
     out = [bare, records[often[text_of]]]
 
-    key = np.zeros(len(texts), np.uint32)
-    key[text_of] = records["key"]
+    key, gram = np.zeros(len(texts), np.uint32), np.zeros(len(texts), np.int64)
+    key[text_of], gram[text_of] = records["key"], records["gram"]
     _, group, size = np.unique(key, return_inverse=True, return_counts=True)
     order = np.argsort(group, kind="stable")
     order = order[size[group[order]] > 1]
+    first, last = _matchable([texts[i] for i in order.tolist()], group[order], gram[order], window)
+    some = last > first
+    order, first, last = order[some], first[some], last[some]
     once = np.flatnonzero(~often[text_of])
     record_of = np.full(len(texts), -1)
     record_of[text_of[once]] = once
+    edges = np.flatnonzero(np.diff(group[order], append=-1)) + 1
     at = 0
     while at < len(order):
-        stop = min(at + COLLECTION, len(order))
-        while stop < len(order) and group[order[stop]] == group[order[stop - 1]]:
-            stop += 1
-        members = order[at:stop].tolist()
-        at = stop
-        marks = repeated_windows([texts[i] for i in members], window)
-        counts = np.array([len(texts[i]) - window + 1 for i in members])
+        stop = int(edges[min(np.searchsorted(edges, at + COLLECTION), len(edges) - 1)])
+        members = order[at:stop]
+        cut = [texts[i][a : b + window - 1] for i, a, b in zip(members.tolist(), first[at:stop], last[at:stop])]
+        marks = repeated_windows(cut, window)
         mine = record_of[members]
-        if (mine >= 0).any():
-            out.append(windows.marked_spans(records[mine[mine >= 0]], marks[np.repeat(mine >= 0, counts)]))
+        parts = records[mine]
+        parts["start"] += first[at:stop]
+        parts["windows"] = last[at:stop] - first[at:stop]
+        marks = marks[np.repeat(mine >= 0, parts["windows"])]
+        out.append(windows.marked_spans(parts[mine >= 0], marks))
+        at = stop
     return windows.spans_table(np.concatenate(out))
 
 

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.llm import windows
@@ -26,26 +25,24 @@ from tablewise.llm.windows import Tokens
 
 WINDOW_WORDS = 20
 GROUP_WORDS = 4
-MOST_WORDS = 500_000
 
 
-class _WordHashes(dict):
-    """Hash of each word met so far."""
+#: Factor of a byte by its place in a word; longer words use them again.
+FACTORS = np.cumprod(np.full(4096, windows.MIX))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
 
-
-def word_tokens(text: bytes, hashes: _WordHashes) -> Tokens:
-    words = text.split()
-    last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    first = np.concatenate(([0], last[:-1] + 1)) if len(words) else last
-    return Tokens(
-        b" ".join(words), first, last, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    )
+def word_tokens(text: bytes) -> Tokens:
+    """A text's words, hashed by the sum of their bytes times a factor for each place."""
+    line = b" ".join(text.split())
+    if not line:
+        none = np.empty(0, np.int64)
+        return Tokens(line, none, none, none.astype(np.uint64))
+    data = np.frombuffer(line + b" ", np.uint8)
+    last = np.flatnonzero(data == 32)
+    first = np.concatenate(([0], last[:-1] + 1))
+    place = np.arange(len(data)) - np.repeat(first, last - first + 1)
+    hashes = np.add.reduceat(data * FACTORS[place % len(FACTORS)], first)
+    return Tokens(line, first, last, hashes ^ hashes >> np.uint64(32))
 
 
 def _later_windows(rows: pa.Table, window: int) -> pa.Table:
@@ -91,8 +88,7 @@ def _later_windows(rows: pa.Table, window: int) -> pa.Table:
 def later_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Spans of windows that start earlier too, by document key."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = _WordHashes()
-    packed = windows.pack_runs(docs, lambda x: word_tokens(x, hashes), window, GROUP_WORDS, buckets)
+    packed = windows.pack_runs(docs, word_tokens, window, GROUP_WORDS, buckets)
     return packed.groupBy("bucket").applyInArrow(lambda t: _later_windows(t, window), windows.SPANS)
 
 

@@ -25,7 +25,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +34,9 @@ MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 BLANK = "▁"
 #: Compiled states, and chunk counts, kept by a worker before it starts anew.
-MOST_STATES = 200_000
-MOST_CHUNKS = 400_000
+MOST_STATES = 300_000
+MOST_CHUNKS = 1_000_000
+NEVER = float("-inf")
 CHUNK = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -57,20 +57,23 @@ class TokenTransducer:
 
     def merged(self, text: str) -> list[str]:
         """The pieces left when the best-scored neighbours are merged again and again."""
+        score = lambda a, b: self.scores.get(a + b, NEVER)
         parts = list(text)
-        while len(parts) > 1:
-            pairs = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(pairs)
-            if best == -np.inf:
-                break
+        pairs = list(map(score, parts, parts[1:]))
+        while pairs and (best := max(pairs)) != NEVER:
             i = pairs.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(parts[i - 1], parts[i])
+            if i < len(pairs):
+                pairs[i] = score(parts[i], parts[i + 1])
         return parts
 
     def _stays(self, before: str | None, token: str) -> bool:
         key = (before, token)
         if key not in self.whole:
-            if len(self.whole) >= 2 * MOST_CHUNKS:
+            if len(self.whole) >= MOST_CHUNKS:
                 self.whole.clear()
             self.whole[key] = self.merged((before or "") + token) == [x for x in key if x]
         return self.whole[key]
@@ -106,7 +109,7 @@ class TokenTransducer:
 
 
 class ChunkCounts(dict):
-    """Token count of each chunk met so far."""
+    """Token count of each chunk met so far; the blank in front of a chunk is left out."""
 
     def __init__(self, transducer: TokenTransducer):
         self.transducer = transducer
@@ -114,7 +117,7 @@ class ChunkCounts(dict):
     def __missing__(self, chunk: str) -> int:
         if len(self) >= MOST_CHUNKS:
             self.clear()
-        found = self.transducer.count(chunk)
+        found = self.transducer.count(BLANK + chunk)
         if len(chunk) < 64:
             self[chunk] = found
         return found
@@ -122,8 +125,10 @@ class ChunkCounts(dict):
     def of_text(self, text: str) -> int:
         if not text:
             return 0
+        if BLANK not in text and "  " not in text and text[0] != " " != text[-1]:
+            return sum(map(self.__getitem__, text.split(" ")))
         chunks = CHUNK.findall(BLANK + text.replace(" ", BLANK))
-        return sum(map(self.__getitem__, chunks))
+        return sum(self[chunk[1:]] for chunk in chunks)
 
 
 @lru_cache(maxsize=2)

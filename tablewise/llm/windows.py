@@ -26,9 +26,19 @@ from pyspark.sql import functions as F
 from tablewise.llm.common import doc_order, doc_sig
 
 #: order and sig: the document's key; start: first window; windows: how many;
-#: size: bytes of the string; key: minimiser; many: another copy was left out.
+#: size: bytes of the string; key: minimiser; gram: its first token, from start;
+#: many: another copy was left out.
 RUN = np.dtype(
-    [("order", "<i8"), ("sig", "<u4"), ("start", "<i8"), ("windows", "<i4"), ("size", "<i4"), ("key", "<u4"), ("many", "u1")]
+    [
+        ("order", "<i8"),
+        ("sig", "<u4"),
+        ("start", "<i8"),
+        ("windows", "<i4"),
+        ("size", "<i4"),
+        ("key", "<u4"),
+        ("gram", "<u2"),
+        ("many", "u1"),
+    ]
 )
 PACKED = "bucket int, runs binary, strings binary"
 SPANS = "doc_order long, doc_sig long, start long, windows int"
@@ -55,8 +65,8 @@ def keyed(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(doc_order(docs), sig, "text", *more)
 
 
-def runs_of(hashes: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and minimiser of each run; ``group`` is a power of two."""
+def runs_of(hashes: np.ndarray, window: int, group: int) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, minimiser and its place of each run; ``group`` is a power of two."""
     n = len(hashes) - window + 1
     grams, width = hashes, 1
     factor = MIX
@@ -75,7 +85,86 @@ def runs_of(hashes: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np
         width *= 2
     least = np.minimum(least[:n], least[reach - width :][:n])
     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    return first, np.diff(first, append=n), least[first] >> np.uint64(POSITION_BITS)
+    least = least[first]
+    keys = least >> np.uint64(POSITION_BITS)
+    return first, np.diff(first, append=n), keys, (least & low).astype(np.int64) - first
+
+
+def _sent(found: dict[bytes, list], again: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
+    """``PACKED`` rows of the runs found, by bucket, and of the copies left out."""
+    squeeze = zstandard.ZstdCompressor(level=3)
+
+    def row(bucket: int, records: np.ndarray, strings: bytes) -> pa.RecordBatch:
+        columns = b"".join(records[c].tobytes() for c in RUN.names)
+        return pa.RecordBatch.from_pydict(
+            {
+                "bucket": pa.array([bucket], pa.int32()),
+                "runs": [squeeze.compress(columns)],
+                "strings": [squeeze.compress(strings)],
+            }
+        )
+
+    if found:
+        fields = np.array(list(found.values()), np.int64)
+        records = _records(fields)
+        records["key"] = fields[:, 5] // buckets
+        bucket = fields[:, 5] % buckets
+        order = np.argsort(bucket, kind="stable")
+        strings = list(found)
+        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+        for a, b in zip(edges, edges[1:]):
+            members = order[a:b]
+            yield row(int(bucket[order[a]]), records[members], b"".join([strings[i] for i in members.tolist()]))
+    for k in range(0, len(again), 50_000):
+        part = _records(np.array(again[k : k + 50_000], np.int64))
+        yield row(int(part["sig"][0]) % buckets, part, b"")
+
+
+def _records(fields: np.ndarray) -> np.ndarray:
+    records = np.zeros(len(fields), RUN)
+    for i, c in enumerate(("order", "sig", "start", "windows", "size")):
+        records[c] = fields[:, i]
+    records["gram"], records["many"] = fields[:, 6], fields[:, 7]
+    return records
+
+
+def packed_batches(
+    batches: Iterator[pa.RecordBatch],
+    tokens: Callable[[bytes], Tokens],
+    window: int,
+    group: int,
+    buckets: int,
+) -> Iterator[pa.RecordBatch]:
+    """``PACKED`` rows of the runs of one task's texts."""
+    found: dict[bytes, list] = {}
+    again: list[tuple] = []
+    held = 0
+    for batch in batches:
+        orders, sigs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        texts = batch.column(2).cast(pa.binary())
+        for k in np.lexsort((sigs, orders)).tolist():
+            text = tokens(texts[k].as_py() or b"")
+            order, sig = int(orders[k]), int(sigs[k])
+            for at in range(0, len(text.hashes) - window + 1, STRETCH):
+                first, windows, keys, grams = runs_of(text.hashes[at : at + STRETCH + window - 1], window, group)
+                first += at
+                begin, end = text.first[first], text.last[first + windows + window - 2]
+                held += int((end - begin).sum())
+                for start, n, key, gram, x, y in zip(
+                    *(v.tolist() for v in (first, windows, keys, grams, begin, end))
+                ):
+                    run = [order, sig, start, n, y - x, key, gram, 0]
+                    old = found.setdefault(text.data[x:y], run)
+                    if old is run or old[:3] == run[:3]:  # new, or the same document in a repeated row
+                        continue
+                    if run[:3] < old[:3]:  # an earlier batch held a later document
+                        old[:3], run[:3] = run[:3], old[:3]
+                    old[7] = run[7] = 1
+                    again.append(run)
+            if held > HELD_BYTES:
+                yield from _sent(found, again, buckets)
+                found, again, held = {}, [], 0
+    yield from _sent(found, again, buckets)
 
 
 def pack_runs(
@@ -83,71 +172,12 @@ def pack_runs(
 ) -> DataFrame:
     """The runs of all texts as ``PACKED`` rows.
 
-    Of equal runs in a batch the one of the smallest document key and start is
-    sent, marked ``many``; the others become records without a string.
+    Of equal runs held together, the one of the smallest document key and start
+    is sent, marked ``many``; the others become records without a string.
     """
-
-    def send(found: dict[bytes, list], again: list[tuple]) -> Iterator[pa.RecordBatch]:
-        by_bucket: dict[int, list] = {}
-        for string, run in found.items():
-            by_bucket.setdefault(run[5] % buckets, []).append((string, run))
-        rows = []
-        squeeze = zstandard.ZstdCompressor(level=3)
-        for bucket, members in by_bucket.items():
-            records = np.array([(*r[:5], r[5] // buckets & 0xFFFFFFFF, r[6]) for _, r in members], RUN)
-            rows.append((bucket, records, b"".join(s for s, _ in members)))
-        if again:
-            records = np.array(again, RUN)
-            for k in range(0, len(records), 50_000):
-                part = records[k : k + 50_000]
-                rows.append((int(part["sig"][0]) % buckets, part, b""))
-        for bucket, records, strings in rows:
-            columns = b"".join(records[c].tobytes() for c in RUN.names)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "bucket": pa.array([bucket], pa.int32()),
-                    "runs": [squeeze.compress(columns)],
-                    "strings": [squeeze.compress(strings)],
-                }
-            )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[bytes, list] = {}
-        again: list[tuple] = []
-        held = 0
-        for batch in batches:
-            orders, sigs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            texts = batch.column(2).cast(pa.binary())
-            for k in np.lexsort((sigs, orders)).tolist():
-                text = tokens(texts[k].as_py() or b"")
-                order, sig = int(orders[k]), int(sigs[k])
-                for at in range(0, len(text.hashes) - window + 1, STRETCH):
-                    part = text.hashes[at : at + STRETCH + window - 1]
-                    first, windows, keys = runs_of(part, window, group)
-                    first += at
-                    a, b = text.first[first], text.last[first + windows + window - 2]
-                    for start, n, key, x, y in zip(
-                        first.tolist(), windows.tolist(), keys.tolist(), a.tolist(), b.tolist()
-                    ):
-                        string = text.data[x:y]
-                        old = found.get(string)
-                        if old is None:
-                            found[string] = [order, sig, start, n, y - x, key, 0]
-                            held += y - x
-                            continue
-                        if (order, sig, start) < tuple(old[:3]):  # an earlier batch held a later document
-                            old[:3], (o, s, p) = (order, sig, start), old[:3]
-                        else:
-                            o, s, p = order, sig, start
-                        if (o, s, p) != tuple(old[:3]):  # else the same document, in a repeated row
-                            old[6] = 1
-                            again.append((o, s, p, n, 0, 0, 1))
-                if held > HELD_BYTES or len(again) > 1_000_000:
-                    yield from send(found, again)
-                    found, again, held = {}, [], 0
-        yield from send(found, again)
-
-    return keyed(docs).mapInArrow(run, PACKED)
+    return keyed(docs).mapInArrow(
+        lambda batches: packed_batches(batches, tokens, window, group, buckets), PACKED
+    )
 
 
 def unpack_runs(rows: pa.Table) -> tuple[np.ndarray, list[bytes], np.ndarray]:
@@ -188,6 +218,8 @@ def spans_table(records: np.ndarray) -> pa.Table:
 
 def marked_spans(records: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Records of the stretches of marked windows; ``marks`` has the windows of all records in turn."""
+    if not marks.any():
+        return records[:0]
     ends = np.cumsum(records["windows"], dtype=np.int64)
     owner = np.repeat(np.arange(len(records)), records["windows"])
     fresh = np.ones(len(marks), bool)

@@ -52,8 +52,9 @@ def test_runs_cover_all_windows_and_equal_windows_share_a_minimiser(window, grou
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 2**63, 9, np.uint64)[rng.integers(0, 9, 3000)]
     hashes = np.concatenate([hashes, hashes[100:400], hashes[:150]])
-    first, count, key = windows.runs_of(hashes, window, group)
+    first, count, key, gram = windows.runs_of(hashes, window, group)
     assert first[0] == 0 and (first[1:] == (first + count)[:-1]).all() and count.sum() == len(hashes) - window + 1
+    assert (gram >= count - 1).all() and (gram <= window - group).all()
     by_content = {}
     for k, value in enumerate(np.repeat(key, count).tolist()):
         assert by_content.setdefault(hashes[k : k + window].tobytes(), value) == value
