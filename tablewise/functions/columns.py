@@ -12,20 +12,25 @@ from pyspark.sql import functions as F
 # Pieces of an id list that count as ids: ASCII digits only, after trimming.
 DIGITS = r"^[0-9]+$"
 # The pickup text format the couriers' devices send.
-PICKUP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: str | Column) -> Column:
+    """The text without white space (blanks, tabs, line breaks) at its ends."""
+    return F.btrim(col(c), F.lit(" \t\n\r\f\v"))
+
+
 def is_missing(c: str | Column) -> Column:
     """True when a text is NULL or, trimmed, empty or 'null' in any case.
 
     Never NULL itself, so it can be negated safely.
     """
     c = col(c)
-    return c.isNull() | F.lower(F.trim(c)).isin("", "null")
+    return c.isNull() | F.lower(strip(c)).isin("", "null")
 
 
 def is_delivered(cancellation: str | Column = "cancellation") -> Column:
@@ -40,21 +45,17 @@ def blank_if_missing(c: str | Column) -> Column:
 
 
 def parse_pickup(c: str | Column) -> Column:
-    """The trimmed text read as ``yyyy-MM-dd HH:mm:ss``; NULL when unreadable.
+    """The stripped text read as ``yyyy-MM-dd HH:mm:ss``; NULL when unreadable.
 
-    Parsed field by field, so the result does not depend on the session
-    time zone and impossible dates give NULL instead of an error.
+    The result has no time zone, so it does not depend on the session's, and
+    impossible dates give NULL instead of an error.
     """
-    t = F.trim(col(c))
-    part = [F.regexp_extract(t, PICKUP_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        t.rlike(PICKUP_PATTERN),
-        F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
-    )
+    t = strip(c)
+    return F.when(t.rlike(PICKUP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def starts_with_digit(c: str | Column) -> Column:
-    return F.coalesce(F.trim(col(c)).rlike("^[0-9]"), F.lit(False))
+    return F.coalesce(strip(col(c)).rlike("^[0-9]"), F.lit(False))
 
 
 def parse_distance(c: str | Column) -> Column:
@@ -64,7 +65,7 @@ def parse_distance(c: str | Column) -> Column:
     9999.99.  Only three fraction digits decide a half-up rounding to two
     places, so the fraction is cut to three before the exact decimal cast.
     """
-    t = F.trim(col(c))
+    t = strip(col(c))
     whole = F.regexp_extract(t, r"^([0-9]+)", 1)
     frac = F.rpad(F.substring(F.regexp_extract(t, r"^[0-9]+\.([0-9]+)", 1), 1, 3), 3, "0")
     exact = F.concat(whole, F.lit("."), frac).try_cast("decimal(38,3)")
@@ -76,13 +77,13 @@ def parse_distance(c: str | Column) -> Column:
 
 def parse_duration(c: str | Column) -> Column:
     """Whole minutes: the leading digits of the trimmed text; 0 when none."""
-    digits = F.regexp_extract(F.trim(col(c)), r"^([0-9]+)", 1)
+    digits = F.regexp_extract(strip(col(c)), r"^([0-9]+)", 1)
     return F.when(is_missing(c) | (digits == ""), F.lit(0)).otherwise(digits.try_cast("int"))
 
 
 def id_pieces(c: str | Column) -> Column:
     """The comma-separated pieces of an id list, trimmed, as an array."""
-    return F.transform(F.split(col(c), ","), lambda p: F.trim(p))
+    return F.transform(F.split(col(c), ","), lambda p: strip(p))
 
 
 def parse_ids(c: str | Column) -> Column:
@@ -96,7 +97,7 @@ def parse_ids(c: str | Column) -> Column:
 
 def leading_int(c: str | Column) -> Column:
     """The leading integer of the trimmed text; NULL when there is none."""
-    digits = F.regexp_extract(F.trim(col(c)), r"^([0-9]+)", 1)
+    digits = F.regexp_extract(strip(col(c)), r"^([0-9]+)", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 

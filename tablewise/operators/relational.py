@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import id_pieces
 
+# Rows numbered by one window, on average.
+NUMBERED_TOGETHER = 20_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -58,45 +61,36 @@ def top_one(df: DataFrame, score: str, tie_break: Sequence[str]) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
-def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "record_id") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "record_id") -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order`` (NULLs first).
 
-    A range exchange sorts the rows across partitions; each partition
-    numbers its rows locally and adds the row count of all earlier
-    partitions.  The per-partition counts are one row per partition, so the
-    offsets stay tiny whatever the data size, and no single task sees more
-    than its own range.  Identical rows take consecutive numbers.
+    The first column of ``order`` is a whole number.  Its range is cut into
+    equal steps of about ``NUMBERED_TOGETHER`` rows; rows are numbered inside
+    their step and moved on by the rows of all earlier steps.  Steps depend on
+    the rows alone, so the numbers are the same however Spark plans the job.
+    Identical rows take consecutive numbers.
     """
-    cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the exchange differently for the count and the numbering branches.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(parts, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__mid", F.monotonically_increasing_id())
-    )
-    # monotonically_increasing_id packs the partition id above bit 33.
-    ranged = ranged.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__pid",
-        (F.sum("__n").over(_running_window()) - F.col("__n")).alias("__offset"),
+    first = F.col(order[0])
+    n, low, high = df.agg(F.count("*"), F.min(first), F.max(first)).first()
+    width = max(1, ((high or 0) - (low or 0) + 1) * NUMBERED_TOGETHER // max(1, n))
+    # NULLs come before the first step.
+    step = F.coalesce(F.expr(f"(`{order[0]}` - {low or 0}L) div {width}L"), F.lit(-1).cast("long"))
+    stepped = df.withColumn("__step", step)
+    before = Window.orderBy("__of_step").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        stepped.groupBy(F.col("__step").alias("__of_step"))
+        .agg(F.count("*").alias("__n"))
+        .select("__of_step", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     )
-    numbered = ranged.join(F.broadcast(offsets), "__pid")
-    return numbered.withColumn(name, F.col("__offset") + F.col("__local") + 1).drop(
-        "__pid", "__mid", "__local", "__offset"
+    inside = Window.partitionBy("__step").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return (
+        stepped.withColumn("__local", F.row_number().over(inside))
+        .join(offsets, F.col("__step") == F.col("__of_step"))
+        .withColumn(name, F.col("__offset") + F.col("__local"))
+        .drop("__step", "__of_step", "__local", "__offset")
     )
 
 
-def _running_window():
-    from pyspark.sql import Window
-
-    # One row per partition of the range exchange: a bounded, tiny window.
-    return Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def explode_id_list(
     df: DataFrame, list_col: str, id_name: str = "topping_id", position_name: str | None = None
 ) -> DataFrame:

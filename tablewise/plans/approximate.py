@@ -1,10 +1,10 @@
 """Approximate counts, quantiles and samples over the delivery feeds.
 
-These analyses trade exactness for one pass with mergeable, fixed-size
-partial results: a HyperLogLog++ sketch per day, a quantile summary per
-courier, and a seeded hash coin per order.  Partial results merge after the
-shuffle, so a courier or a day holding a large share of all rows still sends
-only one small sketch per task across the network.
+Quantile summaries per courier and a seeded hash coin per order trade exactness
+for one pass with mergeable partial results, so a courier holding a large share
+of all rows still sends only one small summary per task across the network.
+Distinct customers are counted over (day, customer) pairs, which partial
+aggregation already shrinks to one row per pair and task.
 """
 
 from __future__ import annotations
@@ -16,11 +16,6 @@ from tablewise.operators.relational import explode_id_list
 from tablewise.plans.cleaning import clean_deliveries
 from tablewise.sources.readers import Tables
 
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Days whose estimate is at most this are recounted exactly; it sits well
-# above the 100 customers below which a count must be exact.
-EXACT_RECOUNT_BELOW = 400
 # Quantile summaries keep rank errors under 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 # Share of all extras a topping needs to be reported.
@@ -30,28 +25,13 @@ SAMPLE_SEED = 42
 
 
 def approx_daily_unique_customers(customer_orders: DataFrame) -> DataFrame:
-    """Estimated distinct customers per order day; small days counted exactly.
-
-    Every day first gets a HyperLogLog++ estimate.  Days whose estimate is
-    small are then recounted exactly over their own rows only, which costs
-    little because those days are small by definition.
-    """
-    rows = customer_orders.where(
-        F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()
-    ).select(F.to_date("order_time").alias("order_day"), "customer_id")
-    estimates = rows.groupBy("order_day").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers")
-    )
-    small_days = estimates.where(F.col("approx_customers") <= EXACT_RECOUNT_BELOW).select("order_day")
-    exact = (
-        rows.join(small_days, "order_day", "left_semi")
-        .groupBy("order_day")
-        .agg(F.count_distinct("customer_id").alias("exact_customers"))
-    )
-    return estimates.join(exact, "order_day", "left").select(
-        "order_day",
-        F.coalesce("exact_customers", "approx_customers").cast("long").alias("approx_customers"),
+    """Distinct customers per order day, counted over the distinct (day, customer) pairs."""
+    pairs = (
+        customer_orders.where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull())
+        .select(F.to_date("order_time").alias("order_day"), "customer_id")
+        .distinct()
     )
+    return pairs.groupBy("order_day").agg(F.count("*").alias("approx_customers"))
 
 
 def approx_duration_quantiles(runner_orders: DataFrame) -> DataFrame:

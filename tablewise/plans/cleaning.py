@@ -100,13 +100,13 @@ def explode_item_toppings(customer_orders: DataFrame) -> DataFrame:
 def clean_order_items_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Clean and number the raw pizza rows, store them and return the stored table."""
     cleaned = clean_order_items(Tables(spark, root).customer_orders)
-    return store_table(cleaned, "customer_orders_clean", store)
+    return store_table(cleaned, "customer_orders_clean", root, store)
 
 
 def clean_deliveries_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Clean and type the raw courier rows, store them and return the stored table."""
     cleaned = clean_deliveries(Tables(spark, root).runner_orders)
-    return store_table(cleaned, "runner_orders_clean", store)
+    return store_table(cleaned, "runner_orders_clean", root, store)
 
 
 def normalize_recipes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tablewise.functions.columns import (
     round_ratio,
     speed_kmh,
     whole_seconds,
+    strip,
 )
 from tablewise.plans.cleaning import clean_deliveries, delivered_runs
 from tablewise.functions.sqltext import CLEAN_RUNS, SPEED_E12, missing, rounded
@@ -29,6 +30,8 @@ SIGNUP_ANCHOR = dt.date(2021, 1, 1)
 # Trips further than this many standard deviations from a courier's mean
 # speed are dropped, pass after pass, by the robust speed estimate.
 CLIP_SIGMAS = 3.0
+# Means and deviations of doubles are off by less than this; equal speeds must all stay.
+ROUNDING = 1e-9
 
 
 def weekly_signups(runners: DataFrame, anchor: dt.date = SIGNUP_ANCHOR) -> DataFrame:
@@ -124,7 +127,7 @@ def cancellation_breakdown(runner_orders: DataFrame) -> DataFrame:
     """Cancelled runs per courier and reason (trimmed, lower case)."""
     cancelled = runner_orders.where(~is_missing("cancellation"))
     return cancelled.groupBy(
-        "runner_id", F.lower(F.trim("cancellation")).alias("reason")
+        "runner_id", F.lower(strip("cancellation")).alias("reason")
     ).agg(F.count(F.lit(1)).alias("cancelled_runs"))
 
 
@@ -214,7 +217,9 @@ def robust_courier_speed(runner_orders: DataFrame) -> DataFrame:
         (F.col("distance") > 0) & (F.col("duration") > 0) & F.col("runner_id").isNotNull()
     )
     speeds = cut_lineage(
-        runs.select("runner_id", speed_kmh("distance", "duration").cast("double").alias("speed"))
+        runs.select("runner_id", speed_kmh("distance", "duration").alias("exact")).withColumn(
+            "speed", F.col("exact").cast("double")
+        )
     )
 
     def summarise(df: DataFrame) -> DataFrame:
@@ -224,6 +229,7 @@ def robust_courier_speed(runner_orders: DataFrame) -> DataFrame:
             F.max("speed").alias("hi"),
             F.avg("speed").alias("m"),
             F.stddev_pop("speed").alias("s"),
+            F.sum("exact").alias("total"),
         )
 
     first = summarise(speeds)
@@ -233,9 +239,9 @@ def robust_courier_speed(runner_orders: DataFrame) -> DataFrame:
     while True:
         inside = speeds.join(state.select("runner_id", "lo", "hi", "m", "s"), "runner_id").where(
             F.col("speed").between(F.col("lo"), F.col("hi"))
-            & (F.abs(F.col("speed") - F.col("m")) <= F.col("s") * CLIP_SIGMAS)
+            & (F.abs(F.col("speed") - F.col("m")) <= F.col("s") * CLIP_SIGMAS + ROUNDING)
         )
-        summary = summarise(inside.select("runner_id", "speed"))
+        summary = summarise(inside.select("runner_id", "speed", "exact"))
         prior = state.select("runner_id", "trips", "passes", F.col("kept").alias("before"))
         nxt = prior.join(summary, "runner_id", "left")
         dropped = F.coalesce(F.col("kept"), F.lit(0)) < F.col("before")
@@ -248,6 +254,7 @@ def robust_courier_speed(runner_orders: DataFrame) -> DataFrame:
                 "hi",
                 "m",
                 "s",
+                "total",
                 (F.col("passes") + F.when(dropped, 1).otherwise(0)).alias("passes"),
                 dropped.alias("dropped"),
             )
@@ -261,7 +268,7 @@ def robust_courier_speed(runner_orders: DataFrame) -> DataFrame:
         "trips",
         "kept",
         F.col("passes").cast("int").alias("passes"),
-        F.round(F.col("m"), 2).alias("robust_speed"),
+        F.when(F.col("kept") > 0, F.round(F.col("total") / F.col("kept"), 2)).cast("double").alias("robust_speed"),
     )
 
 

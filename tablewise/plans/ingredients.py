@@ -16,7 +16,7 @@ from tablewise.plans.cleaning import ITEM_COLUMNS, clean_order_lists, normalize_
 from tablewise.plans.orders import delivered_items
 from tablewise.functions.sqltext import DELIVERED_PAIRS, id_rows
 from tablewise.sources.readers import Tables
-from tablewise.sources.store import cut_lineage, read_stored, store_table, table_location, stored_exists
+from tablewise.sources.store import read_stored, store_table
 
 # Readable labels for the eight common pizza rows, tried in order; the first
 # match wins and any other row gets no label.  Each rule is
@@ -291,23 +291,24 @@ def extend_menu_job(
 ) -> DataFrame:
     """Upsert the new type into the stored names and recipes, then list the menu.
 
-    The stored tables are the starting point when they exist (else the raw
-    files); the upserted rows are checkpointed before they replace the
-    stored tables, so a table is never overwritten while it is being read.
-    Reruns replace the new type's rows, never add a second copy.
+    This job owns the tables ``menu_names`` and ``menu_recipes``, which hold the
+    menu of one source folder with all types added so far; it starts from the
+    raw files.  Reruns replace the new type's rows, never add a second copy.
     """
     t = Tables(spark, root)
 
-    def current(name: str) -> DataFrame:
-        if stored_exists(spark, table_location(spark, name, store)):
-            return read_stored(spark, name, store)
-        return t.get(name)
-
+    names = read_stored(spark, "menu_names", root, store)
+    recipes = read_stored(spark, "menu_recipes", root, store)
     names, recipes = extend_menu(
-        current("pizza_names"), current("pizza_recipes"), t.pizza_toppings, new_id, new_name, new_toppings
+        t.pizza_names if names is None else names,
+        t.pizza_recipes if recipes is None else recipes,
+        t.pizza_toppings,
+        new_id,
+        new_name,
+        new_toppings,
     )
-    names = store_table(cut_lineage(names), "pizza_names", store)
-    recipes = store_table(cut_lineage(recipes), "pizza_recipes", store)
+    recipes = store_table(recipes, "menu_recipes", root, store)
+    names = store_table(names, "menu_names", root, store)
     return menu_listing(names, recipes)
 
 

@@ -55,7 +55,7 @@ def revenue_with_extras(customer_orders: DataFrame, runner_orders: DataFrame) ->
 def revenue_per_extra(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Delivered revenue of the classic types plus 1 per listed extra id."""
     items = delivered_items(customer_orders, runner_orders)
-    extras = F.coalesce(F.size(parse_ids("extras")), F.lit(0))
+    extras = F.size(F.coalesce(parse_ids("extras"), F.array().cast("array<int>")))
     base = F.when(F.col("pizza_id") == 1, CLASSIC_PRICE[1]).when(F.col("pizza_id") == 2, CLASSIC_PRICE[2])
     return items.agg(money_text(F.sum((base + extras) * F.col("runs")).cast("long")).alias("total_revenue"))
 

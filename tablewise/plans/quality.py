@@ -16,6 +16,7 @@ from tablewise.functions.columns import (
     is_missing,
     parse_pickup,
     starts_with_digit,
+    strip,
 )
 from tablewise.sources.readers import Tables
 from tablewise.sources.store import store_table
@@ -93,8 +94,8 @@ def _classify(c: str, unreadable) -> F.Column:
     v = F.col(c)
     return (
         F.when(v.isNull(), "null")
-        .when(F.lower(F.trim(v)) == "null", "null_text")
-        .when(F.trim(v) == "", "blank")
+        .when(F.lower(strip(v)) == "null", "null_text")
+        .when(strip(v) == "", "blank")
         .when(unreadable, "unreadable")
         .otherwise("ok")
     )
@@ -139,14 +140,14 @@ def validate_order_items_job(spark: SparkSession, root: str, store: str | None =
     """Quarantine failing pizza rows in table ``customer_orders_quarantine``."""
     t = Tables(spark, root)
     failed = validate_order_items(t.customer_orders, t.pizza_names, t.pizza_toppings)
-    return store_table(failed, "customer_orders_quarantine", store)
+    return store_table(failed, "customer_orders_quarantine", root, store)
 
 
 def validate_deliveries_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Quarantine failing courier rows in table ``runner_orders_quarantine``."""
     t = Tables(spark, root)
     failed = validate_deliveries(t.runner_orders, t.runners, t.customer_orders)
-    return store_table(failed, "runner_orders_quarantine", store)
+    return store_table(failed, "runner_orders_quarantine", root, store)
 
 
 def data_quality_profile_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tablewise.plans.cleaning import (
 from tablewise.functions.sqltext import CLEAN_ITEMS, CLEAN_RUNS, SPEED_E12, rounded
 from tablewise.sources import schemas
 from tablewise.sources.readers import Tables
-from tablewise.sources.store import read_stored, store_table
+from tablewise.sources.store import store_table
 
 REPORT_COLUMNS = [
     "order_id",
@@ -93,26 +93,21 @@ def delivery_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def store_order_ratings_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Store the ratings as table ``ratings`` and return them read back from storage."""
-    return store_table(order_ratings(Tables(spark, root).ratings), "ratings", store)
+    return store_table(order_ratings(Tables(spark, root).ratings), "ratings", root, store)
 
 
 def refresh_delivery_reports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Clean both feeds, store them, then build and store the delivered-order report.
 
-    Every step reads only committed inputs and replaces its output through
-    Spark's commit protocol, so a job stopped at any point and started again
-    ends with the same three tables as one uninterrupted run: an unfinished
-    step leaves no visible table and is simply redone.  The report is built
-    from the stored cleaned tables, which makes each step restartable on its
-    own.
+    Every step publishes a new version only when it is complete, so a job
+    stopped at any point leaves the last good tables in place, and started
+    again ends with the same three tables as one uninterrupted run.
     """
     t = Tables(spark, root)
-    store_table(clean_order_items(t.customer_orders), "customer_orders_clean", store)
-    store_table(clean_deliveries(t.runner_orders), "runner_orders_clean", store)
-    items = read_stored(spark, "customer_orders_clean", store)
-    runs = read_stored(spark, "runner_orders_clean", store)
+    items = store_table(clean_order_items(t.customer_orders), "customer_orders_clean", root, store)
+    runs = store_table(clean_deliveries(t.runner_orders), "runner_orders_clean", root, store)
     report = delivery_report_from_clean(items, runs, t.ratings)
-    return store_table(report, "delivery_report", store).select(*REPORT_COLUMNS)
+    return store_table(report, "delivery_report", root, store).select(*REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL

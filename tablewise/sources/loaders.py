@@ -24,7 +24,7 @@ def load_tables(
     """
     counts = []
     for name in names:
-        stored = store_table(read_table(spark, root, name), name, store)
+        stored = store_table(read_table(spark, root, name), name, root, store)
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     result = counts[0]
     for c in counts[1:]:

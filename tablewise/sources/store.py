@@ -1,22 +1,28 @@
-"""Stored tables: write a DataFrame as a named Parquet table and read it back.
+"""Stored tables: write a DataFrame as a named table and read it back.
 
 Tables live under a *store root*: by default the session's
-``spark.sql.warehouse.dir``, or any shared folder the caller passes.  Each
-table is a Parquet folder ``<root>/<name>`` registered in the session catalog
-under ``name``, so ``spark.table(name)`` works after a store.
+``spark.sql.warehouse.dir``, or any shared folder the caller passes.  Each load
+writes a new version into a folder of its own and then *publishes* it by adding
+one row that names it to the table's log.  Readers take the version published
+last, so a load that stops halfway changes nothing, and whoever still reads an
+older version keeps it.  Tables made from different source folders lie apart.
 
-Writes go through Spark's file commit protocol: data files only become
-visible when the job commits, so a stopped job never leaves a half-written
-table behind, and ``overwrite`` makes every rerun replace the earlier load.
+Older versions are never removed here; delete them once nobody reads them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+LOG_SCHEMA = "version string, published long"
+
 
 def store_root(spark: SparkSession, root: str | None = None) -> str:
     """The folder stored tables go to: ``root`` if given, else the warehouse."""
@@ -25,37 +31,40 @@ def store_root(spark: SparkSession, root: str | None = None) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return f"{store_root(spark, root)}/{name}"
-
+def source_tag(source: str) -> str:
+    """A short name for a source folder."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
 
-def store_table(
-    df: DataFrame,
-    name: str,
-    root: str | None = None,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Replace stored table ``name`` with the rows of ``df`` and return it read back.
 
-    The result is read from storage, so callers see exactly what was stored.
-    """
-    spark = df.sparkSession
-    path = table_location(spark, name, root)
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    writer.saveAsTable(name)
-    return spark.read.parquet(path)
+def table_location(spark: SparkSession, name: str, source: str, root: str | None = None) -> str:
+    """The folder of table ``name`` made from ``source``: its log and its versions."""
+    return f"{store_root(spark, root)}/{name}-{source_tag(source)}"
 
 
-def read_stored(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """Read stored table ``name`` from its folder."""
-    return spark.read.parquet(table_location(spark, name, root))
-
-
-def stored_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed Parquet table exists at ``path``."""
+def store_table(df: DataFrame, name: str, source: str, root: str | None = None) -> DataFrame:
+    """Publish the rows of ``df`` as the new version of table ``name`` and return it read back."""
+    spark = df.sparkSession
+    home = table_location(spark, name, source, root)
+    version = f"v-{uuid.uuid4().hex}"
+    df.write.parquet(f"{home}/{version}")
+    spark.range(1).select(
+        F.lit(version).alias("version"), F.lit(time.time_ns()).cast("long").alias("published")
+    ).write.mode("append").parquet(f"{home}/log")
+    return spark.read.schema(df.schema).parquet(f"{home}/{version}")
+
+
+def read_stored(spark: SparkSession, name: str, source: str, root: str | None = None) -> DataFrame | None:
+    """The version of table ``name`` published last; None before the first."""
+    home = table_location(spark, name, source, root)
+    if not parquet_exists(spark, f"{home}/log"):
+        return None
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{home}/log")
+    last = log.orderBy(F.desc("published"), "version").first()
+    return spark.read.parquet(f"{home}/{last['version']}") if last else None
+
+
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there are Parquet files at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -63,6 +72,13 @@ def stored_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder that ``spark.checkpoint.dir`` names: the same in every session."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints, as the cluster names it.
 
@@ -74,9 +90,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = configured_checkpoint_dir(spark)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(

@@ -4,7 +4,8 @@ Every streaming job owns one *stream folder* holding its checkpoint (offsets,
 commits and state store) next to the table it writes.  Keeping the two side by
 side means a restart always resumes the output it belongs to.  The folder lives
 under ``spark.sql.streaming.checkpointLocation`` when the cluster names one,
-else under the shared checkpoint folder of the session, and its name carries a
+else under the folder in ``spark.checkpoint.dir``, so a new session finds the
+state of the last one, and its name carries a
 digest of the source folder so that streams over different sources never mix.
 
 Jobs either run until the data available at start is consumed
@@ -14,15 +15,18 @@ or keep running with any trigger the caller passes.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewise.sources import schemas
 from tablewise.sources.readers import table_path
-from tablewise.sources.store import checkpoint_dir, stored_exists
+from tablewise.sources.store import (
+    checkpoint_dir,
+    configured_checkpoint_dir,
+    parquet_exists,
+    source_tag,
+)
 
 
 def stream_home(spark: SparkSession, store: str | None = None) -> str:
@@ -30,13 +34,14 @@ def stream_home(spark: SparkSession, store: str | None = None) -> str:
     if store:
         return store.rstrip("/")
     configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    return (configured or f"{checkpoint_dir(spark).rstrip('/')}/streams").rstrip("/")
+    # Spark gives each session a new folder below spark.checkpoint.dir; state must outlive it.
+    shared = configured or configured_checkpoint_dir(spark) or checkpoint_dir(spark)
+    return shared.rstrip("/") if configured else f"{shared.rstrip('/')}/streams"
 
 
 def stream_folder(spark: SparkSession, name: str, source_root: str, store: str | None = None) -> str:
     """The folder of stream ``name`` reading from ``source_root``."""
-    tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{stream_home(spark, store)}/{name}-{tag}"
+    return f"{stream_home(spark, store)}/{name}-{source_tag(source_root)}"
 
 
 def read_stream(
@@ -50,8 +55,9 @@ def read_stream(
     reader = spark.readStream.schema(schemas.RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A glob lets the source be one Parquet file or a folder of them.
-    return reader.parquet(table_path(root, name) + "*")
+    # As a pattern that only matches itself, the path may be one Parquet file or a folder of them.
+    path = table_path(root, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:
@@ -84,6 +90,6 @@ def batch_log_writer(path: str):
 def read_batch_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of a batch log, with their ``batch_id``; empty before the first batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-    if not stored_exists(spark, path):
+    if not parquet_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)

@@ -13,7 +13,7 @@ import os
 
 import pytest
 
-from tablewise.testing import compare_with_sql, duckdb_connection
+from comparing import compare_with_sql, duckdb_connection
 
 MODULES = ["loyalty", "orders", "couriers", "pricing", "ingredients", "reports", "quality", "cleaning"]
 

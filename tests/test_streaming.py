@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewise.plans import cleaning, couriers, loyalty, orders, reports
 from tablewise.sources.readers import Tables, read_table
 from tablewise.streaming import jobs
-from tablewise.testing import bag
+from comparing import bag
 
 STREAMED = ["customer_orders", "runner_orders", "ratings", "purchases", "members"]
 FIXED = ["menu"]
