@@ -115,7 +115,7 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
 
 
 def _best(cell: pa.Table, asked: pa.Table, keep: int) -> pa.Table:
-    """The ``keep`` best vectors of a cell for each query sent to it."""
+    """For each query sent to a cell, its ``keep`` best vectors that reach the query's bound."""
     rows, queries = _matrix(cell["vector"]), _matrix(asked["query"])
     out_query, out_row, out_score = [], [], []
     if len(rows) and len(queries):
@@ -128,11 +128,14 @@ def _best(cell: pa.Table, asked: pa.Table, keep: int) -> pa.Table:
             # Summed row by row, so that a pair scores the same wherever it meets.
             out_score += [(rows[t] * q).sum(axis=1) for t, q in zip(top, part)]
     none = np.empty(0, np.int64)
+    query, row = np.concatenate([none, *out_query]), np.concatenate([none, *out_row])
+    score = np.concatenate([none.astype(float), *out_score])
+    better = score >= asked["bound"].to_numpy()[query]
     return pa.table(
         {
-            "query_id": asked["query_id"].take(pa.array(np.concatenate([none, *out_query]))),
-            "ids": cell["ids"].take(pa.array(np.concatenate([none, *out_row]))),
-            "score": np.concatenate([none.astype(float), *out_score]),
+            "query_id": asked["query_id"].take(pa.array(query[better])),
+            "ids": cell["ids"].take(pa.array(row[better])),
+            "score": score[better],
         }
     )
 
@@ -178,7 +181,7 @@ def nearest(
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     limit = chi_square_quantile(DIRECTIONS, CONFIDENCE)
 
-    def visits(batches):
+    def visits(batches, tested):
         """Each query with the cells to verify: the next ones, or all farther ones that the test leaves."""
         for batch in batches:
             for at in range(0, len(batch), 1024):
@@ -188,23 +191,24 @@ def nearest(
                 near = np.zeros(gaps.shape, bool)
                 few = np.argsort(gaps, axis=1, kind="stable")[:, :FIRST_CELLS]
                 np.put_along_axis(near, few, True, axis=1)
-                if not np.isnan(bound).all():
+                if tested:
                     cosine = bound / (index.longest * np.linalg.norm(vectors_, axis=1))
                     distance = 2 * index.longest**2 * (1 - cosine)
                     near = ~near & ~(gaps > limit * distance[:, None])
                 who, cell = np.nonzero(near)
                 who = pa.array(who)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(who), part.column(1).take(who), pa.array(cell)],
-                    ["query_id", "query", "cell"],
+                    [*(c.take(who) for c in part.columns), pa.array(cell)],
+                    ["query_id", "query", "bound", "cell"],
                 )
 
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks).cast("long")).alias("block")
     spread = cells.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
 
-    def verified(bounded: DataFrame) -> DataFrame:
+    def verified(bounded: DataFrame, tested: bool) -> DataFrame:
         sent = bounded.select("query_id", "query", "bound").mapInArrow(
-            visits, "query_id long, query array<double>, cell long"
+            lambda batches: visits(batches, tested),
+            "query_id long, query array<double>, bound double, cell long",
         )
         return staged(
             spread.groupBy("cell", "block")
@@ -224,12 +228,12 @@ def nearest(
             .select("query_id", "rank", "vec_id", "score")
         )
 
-    start = verified(asked.withColumn("bound", F.lit(None).cast("double")))
+    start = verified(asked.withColumn("bound", F.lit(float("-inf"))), False)
     worst = ranked(start).where(F.col("rank") == neighbours).select(F.col("query_id").alias("of"), "score")
     bounded = asked.join(worst, F.col("query_id") == F.col("of"), "left").withColumn(
         "bound", F.coalesce("score", F.lit(float("-inf")))
     )
-    return ranked(start.unionAll(verified(bounded)))
+    return ranked(start.unionAll(verified(bounded, True)))
 
 
 def nearest_job(spark: SparkSession, source: str) -> DataFrame:
