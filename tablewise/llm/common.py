@@ -18,6 +18,9 @@ from tablewise.sources.store import checkpoint_dir
 #: White space between words, as a Java pattern: blank, tab, line and page breaks.
 WHITE = r"[\x20\x09-\x0D]+"
 
+#: Spark setting: a query's shuffle files go as soon as it has run.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 NULL_ID_ORDER = 2**63 - 1
 
 
@@ -48,5 +51,10 @@ def staged(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/staged-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

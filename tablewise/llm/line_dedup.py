@@ -30,7 +30,12 @@ WORD_GROUPS = 1 << 17
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_order(docs), doc_sig(docs), F.split(docs["text"], "\n").alias("lines"))
+    return docs.select(doc_order(docs), _short_sig(docs), F.split(docs["text"], "\n").alias("lines"))
+
+
+def _short_sig(docs: DataFrame) -> Column:
+    """32 bits of the text's hash: they only tell apart texts of equal id."""
+    return F.hash(doc_sig(docs)).alias("doc_sig")
 
 
 def _line_id(line: Column) -> Column:
@@ -63,17 +68,13 @@ def _line_features(line: Column, rarity: Column, similarity: float) -> Column:
             )
         )
         size = F.size(hashes)
-        bit = lambda h, shift: F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, shift).bitwiseAND(63).cast("int")
-        )
-        bits = lambda shift: F.aggregate(
-            hashes, F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(bit(h, shift))
+        bit = lambda h: F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 20).bitwiseAND(63).cast("int")
         )
         return F.struct(
             size.alias("size"),
             F.slice(order, F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1).alias("first_words"),
-            bits(20).alias("bits_a"),
-            bits(40).alias("bits_b"),
+            F.aggregate(hashes, F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(bit(h))).alias("bits"),
         )
 
     words = F.array_distinct(F.array_remove(F.split(line, WHITE), ""))
@@ -90,21 +91,23 @@ def _may_match(similarity: float) -> Column:
     size, other = F.col("size"), F.col("x_size")
     need = _least_shared(size, other, similarity)
     rest = F.least(size - F.col("place"), other - F.col("x_place"))
-    differ = lambda c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"x_{c}"))) <= size + other - 2 * need
-    return (F.least(size, other) >= need) & (rest >= need) & differ("bits_a") & differ("bits_b")
+    differ = F.bit_count(F.col("bits").bitwiseXOR(F.col("x_bits")))
+    return (F.least(size, other) >= need) & (rest >= need) & (differ <= size + other - 2 * need)
 
 
 def _matched(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The later lines (``at``) of the pairs (``at``, ``x_at``) that match word by word."""
-    words = lambda name: lines.select(
-        F.col("at").alias(name), F.array_distinct(words_of(F.col("line"))).alias(f"{name}_words")
-    )
-    both = pairs.join(words("this"), F.col("at") == F.col("this")).join(
-        words("that"), F.col("x_at") == F.col("that")
-    )
-    shared = F.size(F.array_intersect("this_words", "that_words"))
-    need = _least_shared(F.size("this_words"), F.size("that_words"), similarity)
-    return both.where(shared >= need).select("at").distinct()
+    pairs = staged(pairs)
+    text = lambda name: lines.select(F.col("at").alias(name), F.col("line").alias(f"{name}_line"))
+    both = pairs.join(text("this"), F.col("at") == F.col("this")).join(text("that"), F.col("x_at") == F.col("that"))
+    words = lambda name: F.array_distinct(words_of(F.col(f"{name}_line")))
+
+    def match(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets["this"], sets["that"]))
+        return shared >= _least_shared(F.size(sets["this"]), F.size(sets["that"]), similarity)
+
+    alike = let(F.struct(words("this").alias("this"), words("that").alias("that")), match)
+    return both.where(alike).select("at").distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -120,10 +123,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     features = _line_features(F.col("line"), rarity, similarity)
     posts = staged(
         lines.select("at", features.alias("f")).select(
-            "at", "f.size", "f.bits_a", "f.bits_b", F.posexplode("f.first_words").alias("place", "word")
+            "at", "f.size", "f.bits", F.posexplode("f.first_words").alias("place", "word")
         )
     )
-    fields = ["at", "size", "bits_a", "bits_b", "place"]
+    fields = ["at", "size", "bits", "place"]
     earliest = (
         posts.groupBy(F.col("word").alias("x_word"))
         .agg(F.min(F.struct(*fields)).alias("x"))
@@ -141,7 +144,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     settled = staged(_matched(pairs(posts, earliest), lines, similarity))
     open_ = posts.join(settled.withColumnRenamed("at", "done"), F.col("at") == F.col("done"), "left_anti")
-    matched = settled.unionAll(_matched(pairs(open_, earlier), lines, similarity))
+    matched = settled.unionAll(staged(_matched(pairs(open_, earlier), lines, similarity)))
     first = lines.select("id", F.col("at").alias("first_at")).join(
         matched.select(F.col("at").alias("match_at")), F.col("first_at") == F.col("match_at"), "left"
     )
@@ -160,7 +163,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
         F.struct("doc_order", "doc_sig").alias("gone_key"), "gone"
     )
     row = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
-    joined = docs.select(row, F.struct(doc_order(docs), doc_sig(docs)).alias("key")).join(
+    joined = docs.select(row, F.struct(doc_order(docs), _short_sig(docs)).alias("key")).join(
         gone, F.col("key") == F.col("gone_key"), "left"
     )
     none = F.array().cast("array<int>")
