@@ -8,9 +8,9 @@ such a word are compared, and only while their lengths and the places of that
 word still allow a match.  A bitmap of each set then bounds how much two lines
 differ, and the lines that pass are compared word by word.
 
-Equal lines are one row of the join.  Each is first tried against the earliest
-line it meets on each word; what that settles is not paired any further, so a
-large group of near-copies costs comparisons in proportion to its size.
+Of equal sets only the first is compared.  Each line is first tried against the
+earliest one it meets; only where that fails are all others tried, so a large
+group of near-copies costs comparisons in proportion to its size.
 
 Defined cases: blank lines stay and match nothing; a null text has no lines;
 null ids come after all others; rows with equal id and text are one document and
@@ -19,18 +19,18 @@ get the same result; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import WHITE, doc_order, doc_sig, let, staged, words_of
+from tablewise.llm import line_postings
+from tablewise.llm.common import doc_order, doc_sig, let, staged
 
 SIMILARITY = 0.8
-#: Words are ordered by how often their share of so many groups occurs.
-WORD_GROUPS = 1 << 17
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_order(docs), _short_sig(docs), F.split(docs["text"], "\n").alias("lines"))
+PAIRS = "bucket int, at_order long, at_sig int, at_pos int, x_order long, x_sig int, x_pos int, more boolean"
 
 
 def _short_sig(docs: DataFrame) -> Column:
@@ -38,122 +38,127 @@ def _short_sig(docs: DataFrame) -> Column:
     return F.hash(doc_sig(docs)).alias("doc_sig")
 
 
-def _line_id(line: Column) -> Column:
-    """128 bits that stand for a line's text."""
-    return F.struct(F.xxhash64(line).alias("x"), F.xxhash64(F.lit(1), line).alias("y"))
+def _place(prefix: str, name: str) -> Column:
+    """A line's document key and position as one value."""
+    columns = [f"{prefix}{c}" for c in ("order", "sig", "pos")]
+    return F.struct(*[F.col(c).alias(f) for c, f in zip(columns, ("doc_order", "doc_sig", "pos"))]).alias(name)
 
 
-def word_rarity(docs: DataFrame) -> Column:
-    """An array with, for each group of words, the logarithm of its count over all documents.
-
-    The array has ``WORD_GROUPS`` entries whatever the corpus, so it fits into the plan.
-    """
-    words = docs.select(F.explode(words_of(docs["text"])).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)).alias("g")).count()
-    levels = [0] * WORD_GROUPS
-    for g, level in counts.select("g", F.round(400 * F.log2("count")).cast("int")).collect():
-        levels[g] = level
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
-
-
-def _line_features(line: Column, rarity: Column, similarity: float) -> Column:
-    """Size, first words in order of rarity, and bitmap of a line's word set."""
-
-    def features(hashes: Column) -> Column:
-        order = F.array_sort(
-            F.transform(
-                hashes,
-                lambda h: F.shiftleft(F.get(rarity, F.pmod(h, F.lit(WORD_GROUPS)).cast("int")).cast("long"), 48)
-                .bitwiseOR(F.shiftrightunsigned(h, 16)),
-            )
-        )
-        size = F.size(hashes)
-        bit = lambda h: F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 20).bitwiseAND(63).cast("int")
-        )
-        return F.struct(
-            size.alias("size"),
-            F.slice(order, F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1).alias("first_words"),
-            F.aggregate(hashes, F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(bit(h))).alias("bits"),
-        )
-
-    words = F.array_distinct(F.array_remove(F.split(line, WHITE), ""))
-    return let(F.transform(words, lambda w: F.xxhash64(w)), features)
-
-
-def _least_shared(size: Column, other: Column, similarity: float) -> Column:
-    """Words that two sets of these sizes must share at least."""
-    return F.ceil(similarity / (1 + similarity) * (size + other) - 1e-9)
-
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(doc_order(docs), _short_sig(docs), "text")
 
-def _may_match(similarity: float) -> Column:
-    """Whether lines that meet on a word (columns of the earlier one start with ``x_``) can still match."""
-    size, other = F.col("size"), F.col("x_size")
-    need = _least_shared(size, other, similarity)
-    rest = F.least(size - F.col("place"), other - F.col("x_place"))
-    differ = F.bit_count(F.col("bits").bitwiseXOR(F.col("x_bits")))
-    return (F.least(size, other) >= need) & (rest >= need) & (differ <= size + other - 2 * need)
 
+def word_rarity(docs: DataFrame) -> np.ndarray:
+    """For each group of words, a level that rises with its count over all documents.
 
-def _matched(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    The array has ``line_postings.WORD_GROUPS`` entries whatever the corpus.
+    """
+    counts = _keyed(docs).mapInArrow(line_postings.word_counts, "g long, n long").groupBy("g").agg(F.sum("n").alias("n"))
+    levels = np.zeros(line_postings.WORD_GROUPS, np.uint8)
+    for g, level in counts.select("g", F.round(5 * F.log2("n")).cast("int")).collect():
+        levels[g] = level
+    return levels
+
+
+def _pairs_table(bucket: int, later: np.ndarray, earlier: np.ndarray | None, more: np.ndarray) -> pa.Table:
+    """``PAIRS`` rows; without ``earlier``, of lines known to repeat one."""
+    none = pa.nulls(len(later), pa.int64())
+    other = [none, none.cast(pa.int32()), none.cast(pa.int32())]
+    if earlier is not None:
+        other = [pa.array(earlier[c]) for c in ("order", "sig", "pos")]
+    columns = [pa.array(np.full(len(later), bucket, np.int32)), *[pa.array(later[c]) for c in ("order", "sig", "pos")]]
+    names = ["bucket", "at_order", "at_sig", "at_pos", "x_order", "x_sig", "x_pos", "more"]
+    return pa.table([*columns, *other, pa.array(more)], names)
+
+
+def _first_meetings(rows: pa.Table, similarity: float) -> pa.Table:
+    """The lines of a bucket that repeat a word set, and those that may match, with the earliest they meet."""
+    bucket = rows["bucket"][0].as_py()
+    posts, copies = line_postings.split_copies(line_postings.unpack(rows["posts"], line_postings.POST))
+    gone = np.concatenate([copies, line_postings.unpack(rows["gone"], line_postings.GONE)])
+    found = [_pairs_table(bucket, gone, None, np.zeros(len(gone), bool))]
+    found += [_pairs_table(bucket, *x) for x in line_postings.meeting_lines(posts, similarity)]
+    return pa.concat_tables(found)
+
+
+def _all_meetings(rows: pa.Table, lines: pa.Table, similarity: float) -> pa.Table:
+    """All earlier lines of a bucket that the given ``lines`` may match."""
+    none = np.empty(0, line_postings.POST)
+    found = [_pairs_table(0, none, none, np.zeros(0, bool))]
+    if rows.num_rows and lines.num_rows:
+        posts, _ = line_postings.split_copies(line_postings.unpack(rows["posts"], line_postings.POST))
+        open_ = np.empty(lines.num_rows, line_postings.GONE)
+        for c, name in (("order", "doc_order"), ("sig", "doc_sig"), ("pos", "pos")):
+            open_[c] = lines[name].to_numpy()
+        wanted = np.isin(line_postings.places(posts), open_)
+        found += [_pairs_table(0, *x) for x in line_postings.meeting_lines(posts, similarity, wanted)]
+    return pa.concat_tables(found)
+
+
+def _matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The later lines (``at``) of the pairs (``at``, ``x_at``) that match word by word."""
-    pairs = staged(pairs)
+    needed = pairs.select(F.explode(F.array("at", "x_at")).alias("at")).groupBy(
+        F.col("at.doc_order").alias("of_order"), F.col("at.doc_sig").alias("of_sig")
+    ).agg(F.collect_set("at.pos").alias("positions"))
+    texts = _keyed(docs).join(needed, (F.col("doc_order") == F.col("of_order")) & (F.col("doc_sig") == F.col("of_sig")))
+    picked = let(
+        F.split("text", "\n"),
+        lambda lines: F.transform("positions", lambda p: F.struct(p.alias("pos"), F.get(lines, p).alias("line"))),
+    )
+    lines = staged(
+        texts.select("doc_order", "doc_sig", F.explode(picked).alias("l"))
+        .select(F.struct("doc_order", "doc_sig", "l.pos").alias("at"), "l.line")
+        .dropDuplicates(["at"])
+    )
     text = lambda name: lines.select(F.col("at").alias(name), F.col("line").alias(f"{name}_line"))
     both = pairs.join(text("this"), F.col("at") == F.col("this")).join(text("that"), F.col("x_at") == F.col("that"))
-    words = lambda name: F.array_distinct(words_of(F.col(f"{name}_line")))
 
-    def match(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets["this"], sets["that"]))
-        return shared >= _least_shared(F.size(sets["this"]), F.size(sets["that"]), similarity)
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = []
+            for this, that in zip(batch["this_line"].cast(pa.binary()), batch["that_line"].cast(pa.binary())):
+                a, b = set(this.as_py().split()), set(that.as_py().split())
+                marks.append(len(a & b) >= similarity * len(a | b) - 1e-9)
+            yield batch.select(["at"]).filter(pa.array(marks, pa.bool_()))
 
-    alike = let(F.struct(words("this").alias("this"), words("that").alias("that")), match)
-    return both.where(alike).select("at").distinct()
+    schema = pairs.select("at").schema
+    return both.select("at", "this_line", "that_line").mapInArrow(alike, schema).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_order, doc_sig, gone``: positions, from 0, of the lines to remove."""
     rarity = word_rarity(docs)
-    spots = (
-        _keyed(docs)
-        .select("doc_order", "doc_sig", F.posexplode("lines").alias("pos", "line"))
-        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .select(F.struct("doc_order", "doc_sig", "pos").alias("at"), "line", _line_id(F.col("line")).alias("id"))
-    )
-    lines = staged(spots.groupBy("id").agg(F.min("at").alias("at"), F.first("line").alias("line")))
-    features = _line_features(F.col("line"), rarity, similarity)
-    posts = staged(
-        lines.select("at", features.alias("f")).select(
-            "at", "f.size", "f.bits", F.posexplode("f.first_words").alias("place", "word")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = staged(
+        _keyed(docs).mapInArrow(
+            lambda batches: line_postings.packed_posts(batches, rarity, similarity, buckets), line_postings.PACKED
         )
     )
-    fields = ["at", "size", "bits", "place"]
-    earliest = (
-        posts.groupBy(F.col("word").alias("x_word"))
-        .agg(F.min(F.struct(*fields)).alias("x"))
-        .select("x_word", *[F.col(f"x.{c}").alias(f"x_{c}") for c in fields])
+    found = staged(packed.groupBy("bucket").applyInArrow(lambda rows: _first_meetings(rows, similarity), PAIRS))
+    copies = found.where("x_order is null").select(_place("at_", "at"))
+    met = found.where("x_order is not null").select("bucket", _place("at_", "at"), _place("x_", "x_at"), "more")
+    tried = staged(
+        met.groupBy("at")
+        .agg(F.min("x_at").alias("x_at"), F.max("x_at").alias("last"), F.max("more").alias("more"))
+        .select("at", "x_at", (F.col("more") | (F.col("x_at") != F.col("last"))).alias("more"))
+        .join(copies.distinct(), "at", "left_anti")
     )
-    earlier = posts.select(F.col("word").alias("x_word"), *[F.col(c).alias(f"x_{c}") for c in fields])
-
-    def pairs(these: DataFrame, those: DataFrame) -> DataFrame:
-        return (
-            these.join(those, F.col("word") == F.col("x_word"))
-            .where((F.col("x_at") < F.col("at")) & _may_match(similarity))
-            .select("at", "x_at")
-            .distinct()
-        )
-
-    settled = staged(_matched(pairs(posts, earliest), lines, similarity))
-    open_ = posts.join(settled.withColumnRenamed("at", "done"), F.col("at") == F.col("done"), "left_anti")
-    matched = settled.unionAll(staged(_matched(pairs(open_, earlier), lines, similarity)))
-    first = lines.select("id", F.col("at").alias("first_at")).join(
-        matched.select(F.col("at").alias("match_at")), F.col("first_at") == F.col("match_at"), "left"
+    settled = staged(_matched(tried, docs, similarity))
+    open_ = tried.where("more").join(settled, "at", "left_anti").select("at")
+    again = met.join(open_, "at", "left_semi").select("bucket", "at.*").distinct()
+    rest = staged(
+        packed.select("bucket", "posts")
+        .groupBy("bucket")
+        .cogroup(again.groupBy("bucket"))
+        .applyInArrow(lambda rows, lines: _all_meetings(rows, lines, similarity), PAIRS)
+        .select(_place("at_", "at"), _place("x_", "x_at"))
+        .distinct()
     )
-    places = spots.select("at", "id").distinct()
     return (
-        places.join(first.withColumnRenamed("id", "of_id"), F.col("id") == F.col("of_id"))
-        .where((F.col("at") != F.col("first_at")) | F.col("match_at").isNotNull())
-        .groupBy(F.col("at.doc_order").alias("doc_order"), F.col("at.doc_sig").alias("doc_sig"))
-        .agg(F.collect_list("at.pos").alias("gone"))
+        copies.unionAll(settled)
+        .unionAll(_matched(rest, docs, similarity))
+        .groupBy("at.doc_order", "at.doc_sig")
+        .agg(F.collect_set("at.pos").alias("gone"))
     )
 
 

@@ -1,0 +1,233 @@
+"""Lines as word sets, and the words on which they meet, as packed arrays.
+
+A document's lines become numbers: each word a hash that sorts by rarity, each
+line the size of its word set, a bitmap and a hash of it.  A line is *posted*
+under its rarest words.  Postings travel as compressed columns, in buckets by
+word.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+#: A line's place: document key and position in the text.
+PLACE = [("order", "<i8"), ("sig", "<i4"), ("pos", "<i4")]
+#: word: hash of the word; at: how many rarer words the line has; size, bits and set: of its word set.
+POST = np.dtype([*PLACE, ("word", "<u4"), ("at", "<u4"), ("size", "<u4"), ("bits", "<u8"), ("set", "<u8")])
+GONE = np.dtype(PLACE)
+PACKED = "bucket int, posts binary, gone binary"
+
+#: Words are ordered by how often their share of so many groups occurs.
+WORD_GROUPS = 1 << 17
+#: Bytes of text looked at together, and held before they are sent.
+STRETCH = 1 << 20
+HELD_BYTES = 24 << 20
+FACTOR = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``FACTOR`` and of its inverse, modulo 2**64."""
+    both = []
+    for factor in (FACTOR, pow(FACTOR, -1, 2**64)):
+        steps = np.full(n, factor, np.uint64)
+        steps[0] = 1
+        both.append(np.cumprod(steps))
+    return both[0], both[1]
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ x >> np.uint64(32)
+
+
+def words_by_line(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the line number of each word of a text."""
+    data = np.frombuffer(text + b"\n", np.uint8)
+    white = (data == 32) | ((data >= 9) & (data <= 13))
+    edges = np.flatnonzero(np.diff(white, prepend=True))
+    first, last = edges[::2], edges[1::2]
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    sums = np.cumsum((data + np.uint64(1)) * up[: len(data)])
+    before = np.where(first > 0, sums[first - 1], np.uint64(0))
+    line = np.cumsum(data == 10, dtype=np.int32)[first]
+    return _mixed((sums[last - 1] - before) * down[first]), line
+
+
+def stretches(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int, int, int, int]]]]:
+    """Texts of a batch (order, sig, text) joined by line breaks, in handy sizes.
+
+    With each comes, by part: its first line there, its document key, and its first line in the document.
+    """
+    held, parts, size, lines = [], [], 0, 0
+    for order, sig, text in zip(*(batch.column(i) for i in range(2)), batch.column(2).cast(pa.binary())):
+        text, begin, pos = text.as_py() or b"", 0, 0
+        while begin <= len(text):
+            end = len(text)
+            if end - begin > STRETCH:
+                end = text.rfind(b"\n", begin, begin + STRETCH)
+                end = end if end >= 0 else text.find(b"\n", begin + STRETCH)
+                end = end if end >= 0 else len(text)
+            part = text[begin:end]
+            if held and size + len(part) > STRETCH:
+                yield b"\n".join(held), parts
+                held, parts, size, lines = [], [], 0, 0
+            held.append(part)
+            parts.append((lines, order.as_py(), sig.as_py(), pos))
+            count = part.count(b"\n") + 1
+            size, lines, pos, begin = size + len(part) + 1, lines + count, pos + count, end + 1
+    if held:
+        yield b"\n".join(held), parts
+
+
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``g long, n long``: how many words of one task's texts each group of words has."""
+    counts = np.zeros(WORD_GROUPS, np.int64)
+    for batch in batches:
+        for text, _ in stretches(batch):
+            words, _ = words_by_line(text)
+            counts += np.bincount((words % np.uint64(WORD_GROUPS)).astype(np.int64), minlength=WORD_GROUPS)
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["g", "n"])
+
+
+def prefix_sizes(size: np.ndarray, similarity: float) -> np.ndarray:
+    """Of how many of their rarest words two matching sets must share one."""
+    return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+
+
+def _posts(text: bytes, parts: list[tuple[int, int, int, int]], rarity: np.ndarray, similarity: float) -> np.ndarray:
+    """The postings of a stretch of text."""
+    words, line = words_by_line(text)
+    if not len(words):
+        return np.empty(0, POST)
+    level = rarity[(words % np.uint64(WORD_GROUPS)).astype(np.int64)].astype(np.uint64)
+    words = level << np.uint64(56) | words >> np.uint64(8)
+    order = np.lexsort((words, line))
+    words, line = words[order], line[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    words, line = words[new], line[new]
+    begin = np.flatnonzero(np.diff(line, prepend=-1))
+    size = np.diff(begin, append=len(line))
+    hashes = _mixed(words << np.uint64(8))
+    bits = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begin)
+    sets = np.add.reduceat(_mixed(hashes), begin)
+    sent = prefix_sizes(size, similarity)
+    owner = np.repeat(np.arange(len(begin)), sent)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(sent) - sent, sent)
+    firsts, orders, sigs, positions = (np.array(c, np.int64) for c in zip(*parts))
+    part = np.searchsorted(firsts, line[begin], side="right") - 1
+    posts = np.empty(len(owner), POST)
+    posts["order"], posts["sig"] = orders[part][owner], sigs[part][owner]
+    posts["pos"] = (positions[part] + line[begin] - firsts[part])[owner]
+    posts["word"] = hashes[begin[owner] + at] >> np.uint64(32)
+    posts["at"], posts["size"], posts["bits"], posts["set"] = at, size[owner], bits[owner], sets[owner]
+    return posts
+
+
+def places_differ(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return (x["order"] != y["order"]) | (x["sig"] != y["sig"]) | (x["pos"] != y["pos"])
+
+
+def split_copies(posts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings of the first line of each word set, and the places of its later copies."""
+    order = np.lexsort((posts["pos"], posts["sig"], posts["order"], posts["set"], posts["word"]))
+    posts = posts[order]
+    first = np.ones(len(posts), bool)
+    first[1:] = (posts["word"][1:] != posts["word"][:-1]) | (posts["set"][1:] != posts["set"][:-1])
+    of = np.flatnonzero(first)[np.cumsum(first) - 1]
+    later = posts[(posts["at"] == 0) & places_differ(posts, posts[of])]
+    return posts[first], places(later)
+
+
+def places(posts: np.ndarray) -> np.ndarray:
+    out = np.empty(len(posts), GONE)
+    for c in GONE.names:
+        out[c] = posts[c]
+    return out
+
+
+def pack(records: np.ndarray) -> bytes:
+    """Records as compressed columns."""
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(records[c].tobytes() for c in records.dtype.names))
+
+
+def unpack(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """All records of a column of ``pack``'s results."""
+    out = [np.empty(0, kind)]
+    for packed in column:
+        data = zstandard.ZstdDecompressor().decompress(packed.as_py())
+        part, at = np.empty(len(data) // kind.itemsize, kind), 0
+        for c in kind.names:
+            size = kind[c].itemsize * len(part)
+            part[c] = np.frombuffer(data[at : at + size], kind[c])
+            at += size
+        out.append(part)
+    return np.concatenate(out)
+
+
+def packed_posts(
+    batches: Iterator[pa.RecordBatch], rarity: np.ndarray, similarity: float, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """``PACKED`` rows of one task's texts; copies of a line that lie together are posted once."""
+
+    def sent(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        posts, gone = split_copies(np.concatenate(held))
+        bucket = posts["word"] % buckets
+        order = np.lexsort((posts["pos"], posts["sig"], posts["order"], bucket))
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        shares = np.linspace(0, len(gone), buckets + 1).astype(int)
+        for b in range(buckets):
+            mine, copies = posts[order[edges[b] : edges[b + 1]]], gone[shares[b] : shares[b + 1]]
+            if len(mine) or len(copies):
+                yield pa.RecordBatch.from_pydict(
+                    {"bucket": pa.array([b], pa.int32()), "posts": [pack(mine)], "gone": [pack(copies)]}
+                )
+
+    held, size = [], 0
+    for batch in batches:
+        for text, parts in stretches(batch):
+            held.append(_posts(text, parts, rarity, similarity))
+            size += len(text)
+            if size > HELD_BYTES:
+                yield from sent(held)
+                held, size = [], 0
+    if held:
+        yield from sent(held)
+
+
+def _may_match(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines that meet on a word can still match, by their sizes, the word's places and the bitmaps."""
+    size, other = x["size"].astype(np.int64), y["size"].astype(np.int64)
+    need = np.ceil(similarity / (1 + similarity) * (size + other) - 1e-9).astype(np.int64)
+    rest = np.minimum(size - x["at"], other - y["at"])
+    differ = np.bitwise_count(x["bits"] ^ y["bits"])
+    return (rest >= need) & (differ <= size + other - 2 * need)
+
+
+def meeting_lines(posts: np.ndarray, similarity: float, wanted: np.ndarray | None = None) -> Iterator[tuple]:
+    """``later, earlier, more`` postings of one bucket that may match; ``posts`` has each word set once a word.
+
+    Without ``wanted``, each posting comes with the earliest that it may match, and ``more`` says
+    whether others lie between them.  With ``wanted``, a mark for each posting, the marked ones come with all.
+    """
+    order = np.lexsort((posts["pos"], posts["sig"], posts["order"], posts["word"]))
+    posts = posts[order]
+    new = np.flatnonzero(np.diff(posts["word"].astype(np.int64), prepend=-1))
+    other = np.repeat(new, np.diff(new, append=len(posts)))
+    this = np.flatnonzero((other < np.arange(len(posts))) & (True if wanted is None else wanted[order]))
+    other = other[this]
+    while len(this):
+        alike = _may_match(posts[this], posts[other], similarity)
+        if alike.any():
+            yield posts[this[alike]], posts[other[alike]], other[alike] + 1 < this[alike]
+        left = other + 1 < this
+        if wanted is None:
+            left &= ~alike
+        this, other = this[left], other[left] + 1
