@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.sources.store import checkpoint_dir
@@ -49,6 +49,11 @@ def staged(df: DataFrame) -> DataFrame:
     executor costs nothing that is already written.  The files stay until the
     checkpoint folder is cleaned.
     """
+    return staged_at(df)[0]
+
+
+def staged_at(df: DataFrame) -> tuple[DataFrame, str]:
+    """As ``staged``, with the new folder, for ``remove_staged`` once no step reads it any more."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/staged-{uuid.uuid4().hex}"
     before = spark.conf.get(DROP_SHUFFLES, None)
@@ -57,4 +62,10 @@ def staged(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``staged_at`` made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

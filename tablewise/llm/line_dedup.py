@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm import line_postings
-from tablewise.llm.common import doc_order, doc_sig, let, staged
+from tablewise.llm.common import doc_order, doc_sig, let, remove_staged, staged, staged_at
 
 SIMILARITY = 0.8
 PAIRS = "bucket int, at_order long, at_sig int, at_pos int, x_order long, x_sig int, x_pos int, more boolean"
@@ -90,7 +90,7 @@ def _all_meetings(rows: pa.Table, lines: pa.Table, similarity: float) -> pa.Tabl
         open_ = np.empty(lines.num_rows, line_postings.GONE)
         for c, name in (("order", "doc_order"), ("sig", "doc_sig"), ("pos", "pos")):
             open_[c] = lines[name].to_numpy()
-        wanted = np.isin(line_postings.places(posts), open_)
+        wanted = np.isin(line_postings.place_hash(posts), line_postings.place_hash(open_))
         found += [_pairs_table(0, *x) for x in line_postings.meeting_lines(posts, similarity, wanted)]
     return pa.concat_tables(found)
 
@@ -129,7 +129,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """``doc_order, doc_sig, gone``: positions, from 0, of the lines to remove."""
     rarity = word_rarity(docs)
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = staged(
+    packed, packed_path = staged_at(
         _keyed(docs).mapInArrow(
             lambda batches: line_postings.packed_posts(batches, rarity, similarity, buckets), line_postings.PACKED
         )
@@ -154,6 +154,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         .select(_place("at_", "at"), _place("x_", "x_at"))
         .distinct()
     )
+    remove_staged(docs.sparkSession, packed_path)
     return (
         copies.unionAll(settled)
         .unionAll(_matched(rest, docs, similarity))

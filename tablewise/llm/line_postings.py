@@ -17,15 +17,17 @@ import zstandard
 
 #: A line's place: document key and position in the text.
 PLACE = [("order", "<i8"), ("sig", "<i4"), ("pos", "<i4")]
-#: word: hash of the word; at: how many rarer words the line has; size, bits and set: of its word set.
-POST = np.dtype([*PLACE, ("word", "<u4"), ("at", "<u4"), ("size", "<u4"), ("bits", "<u8"), ("set", "<u8")])
+#: word: hash of the word; at: how many rarer words the line has; size, two bitmaps and a hash of its word set.
+POST = np.dtype(
+    [*PLACE, ("word", "<u4"), ("at", "<u4"), ("size", "<u4"), ("set", "<u4"), ("bits", "<u8"), ("more_bits", "<u8")]
+)
 GONE = np.dtype(PLACE)
 PACKED = "bucket int, posts binary, gone binary"
 
-#: Words are ordered by how often their share of so many groups occurs.
+#: Words are ordered by how often their share of so many groups occurs (a power of two).
 WORD_GROUPS = 1 << 17
 #: Bytes of text looked at together, and held before they are sent.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 HELD_BYTES = 24 << 20
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -52,7 +54,7 @@ def words_by_line(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     white = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(np.diff(white, prepend=True))
     first, last = edges[::2], edges[1::2]
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(19, int(len(data)).bit_length()))
     sums = np.cumsum((data + np.uint64(1)) * up[: len(data)])
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
     line = np.cumsum(data == 10, dtype=np.int32)[first]
@@ -91,7 +93,7 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, _ in stretches(batch):
             words, _ = words_by_line(text)
-            counts += np.bincount((words % np.uint64(WORD_GROUPS)).astype(np.int64), minlength=WORD_GROUPS)
+            counts += np.bincount((words & np.uint64(WORD_GROUPS - 1)).astype(np.int64), minlength=WORD_GROUPS)
     found = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["g", "n"])
 
@@ -106,9 +108,10 @@ def _posts(text: bytes, parts: list[tuple[int, int, int, int]], rarity: np.ndarr
     words, line = words_by_line(text)
     if not len(words):
         return np.empty(0, POST)
-    level = rarity[(words % np.uint64(WORD_GROUPS)).astype(np.int64)].astype(np.uint64)
+    level = rarity[(words & np.uint64(WORD_GROUPS - 1)).astype(np.int64)].astype(np.uint64)
     words = level << np.uint64(56) | words >> np.uint64(8)
-    order = np.lexsort((words, line))
+    # A stretch of several lines has fewer than 2**21; whole hashes tell words apart below.
+    order = np.argsort(line.astype(np.uint64) << np.uint64(43) | words >> np.uint64(21))
     words, line = words[order], line[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
@@ -116,8 +119,11 @@ def _posts(text: bytes, parts: list[tuple[int, int, int, int]], rarity: np.ndarr
     begin = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(begin, append=len(line))
     hashes = _mixed(words << np.uint64(8))
-    bits = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begin)
-    sets = np.add.reduceat(_mixed(hashes), begin)
+    bit = np.uint64(1) << (hashes & np.uint64(63))
+    half = (hashes >> np.uint64(6) & np.uint64(1)).astype(bool)
+    bits = np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), begin)
+    more_bits = np.bitwise_xor.reduceat(np.where(half, np.uint64(0), bit), begin)
+    sets = _mixed(np.add.reduceat(_mixed(hashes), begin)) >> np.uint64(32)
     sent = prefix_sizes(size, similarity)
     owner = np.repeat(np.arange(len(begin)), sent)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(sent) - sent, sent)
@@ -127,23 +133,37 @@ def _posts(text: bytes, parts: list[tuple[int, int, int, int]], rarity: np.ndarr
     posts["order"], posts["sig"] = orders[part][owner], sigs[part][owner]
     posts["pos"] = (positions[part] + line[begin] - firsts[part])[owner]
     posts["word"] = hashes[begin[owner] + at] >> np.uint64(32)
-    posts["at"], posts["size"], posts["bits"], posts["set"] = at, size[owner], bits[owner], sets[owner]
+    posts["at"], posts["size"], posts["set"] = at, size[owner], sets[owner]
+    posts["bits"], posts["more_bits"] = bits[owner], more_bits[owner]
     return posts
 
 
-def places_differ(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return (x["order"] != y["order"]) | (x["sig"] != y["sig"]) | (x["pos"] != y["pos"])
+def later_copies(posts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks each posting whose word has one of an equal set before it, and those of them at a place of their own."""
+    key = posts["word"].astype(np.uint64) << np.uint64(32) | posts["set"]
+    order = np.argsort(key)
+    same = np.diff(key[order]) == 0
+    many = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    some = posts[many]
+    fields = [some[c] for c in ("pos", "sig", "order", "more_bits", "bits", "size", "set", "word")]
+    inner = np.lexsort(fields)
+    equal = [f[inner[1:]] == f[inner[:-1]] for f in fields]
+    again, moved = np.zeros(len(posts), bool), np.zeros(len(posts), bool)
+    again[many[inner[1:]]] = alike = np.all(equal[3:], axis=0)
+    moved[many[inner[1:]]] = alike & ~np.all(equal[:3], axis=0)  # a repeated row holds a place twice
+    return again, moved
 
 
 def split_copies(posts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The postings of the first line of each word set, and the places of its later copies."""
-    order = np.lexsort((posts["pos"], posts["sig"], posts["order"], posts["set"], posts["word"]))
-    posts = posts[order]
-    first = np.ones(len(posts), bool)
-    first[1:] = (posts["word"][1:] != posts["word"][:-1]) | (posts["set"][1:] != posts["set"][:-1])
-    of = np.flatnonzero(first)[np.cumsum(first) - 1]
-    later = posts[(posts["at"] == 0) & places_differ(posts, posts[of])]
-    return posts[first], places(later)
+    again, moved = later_copies(posts)
+    return posts[~again], places(posts[moved & (posts["at"] == 0)])
+
+
+def place_hash(places: np.ndarray) -> np.ndarray:
+    """64 bits that stand for each place."""
+    inner = places["sig"].astype(np.uint64) << np.uint64(32) | places["pos"].astype(np.uint64)
+    return _mixed(_mixed(places["order"].astype(np.uint64)) + inner)
 
 
 def places(posts: np.ndarray) -> np.ndarray:
@@ -178,7 +198,11 @@ def packed_posts(
     """``PACKED`` rows of one task's texts; copies of a line that lie together are posted once."""
 
     def sent(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        posts, gone = split_copies(np.concatenate(held))
+        posts = np.concatenate(held)
+        lines = np.flatnonzero(posts["at"] == 0)
+        again, moved = later_copies(posts[lines])
+        gone = places(posts[lines[moved]])
+        posts = posts[np.repeat(~again, np.diff(lines, append=len(posts)))]
         bucket = posts["word"] % buckets
         order = np.lexsort((posts["pos"], posts["sig"], posts["order"], bucket))
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -202,29 +226,26 @@ def packed_posts(
         yield from sent(held)
 
 
-def _may_match(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether lines that meet on a word can still match, by their sizes, the word's places and the bitmaps."""
-    size, other = x["size"].astype(np.int64), y["size"].astype(np.int64)
-    need = np.ceil(similarity / (1 + similarity) * (size + other) - 1e-9).astype(np.int64)
-    rest = np.minimum(size - x["at"], other - y["at"])
-    differ = np.bitwise_count(x["bits"] ^ y["bits"])
-    return (rest >= need) & (differ <= size + other - 2 * need)
-
-
 def meeting_lines(posts: np.ndarray, similarity: float, wanted: np.ndarray | None = None) -> Iterator[tuple]:
     """``later, earlier, more`` postings of one bucket that may match; ``posts`` has each word set once a word.
 
+    Lines that meet on a word can match if their sizes, the word's places and the bitmaps allow it.
     Without ``wanted``, each posting comes with the earliest that it may match, and ``more`` says
     whether others lie between them.  With ``wanted``, a mark for each posting, the marked ones come with all.
     """
     order = np.lexsort((posts["pos"], posts["sig"], posts["order"], posts["word"]))
     posts = posts[order]
+    size, bits, more_bits = (np.ascontiguousarray(posts[c]) for c in ("size", "bits", "more_bits"))
+    rest = size - posts["at"]
     new = np.flatnonzero(np.diff(posts["word"].astype(np.int64), prepend=-1))
     other = np.repeat(new, np.diff(new, append=len(posts)))
     this = np.flatnonzero((other < np.arange(len(posts))) & (True if wanted is None else wanted[order]))
     other = other[this]
     while len(this):
-        alike = _may_match(posts[this], posts[other], similarity)
+        both = size[this] + size[other]
+        need = np.ceil(similarity / (1 + similarity) * both - 1e-9).astype(np.uint32)
+        differ = np.bitwise_count(bits[this] ^ bits[other]) + np.bitwise_count(more_bits[this] ^ more_bits[other])
+        alike = (np.minimum(rest[this], rest[other]) >= need) & (differ + 2 * need <= both)
         if alike.any():
             yield posts[this[alike]], posts[other[alike]], other[alike] + 1 < this[alike]
         left = other + 1 < this
