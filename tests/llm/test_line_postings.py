@@ -1,0 +1,28 @@
+import random
+
+import numpy as np
+import pyarrow as pa
+
+from tablewise.llm import line_postings
+
+
+def posted(texts):
+    n = len(texts)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(n), pa.int64()), pa.array([7] * n, pa.int32()), pa.array(texts, pa.string())], ["o", "s", "t"]
+    )
+    rarity = np.zeros(line_postings.WORD_GROUPS, np.uint8)
+    rows = pa.Table.from_batches(line_postings.packed_posts(iter([batch]), rarity, 0.8, 3))
+    posts = line_postings.unpack(rows["posts"], line_postings.POST)
+    gone = line_postings.unpack(rows["gone"], line_postings.GONE)
+    return sorted(posts.tolist()), sorted(gone.tolist())
+
+
+def test_long_texts_are_read_in_parts_with_the_same_result(monkeypatch):
+    rng = random.Random(3)
+    line = lambda: " ".join(f"w{rng.randrange(500)}" for _ in range(rng.randrange(30)))
+    texts = ["\n".join(line() for _ in range(200)), None, "", "\n\n", "same words\nwords same\n" + "x" * 900, "same words"]
+    whole = posted(texts)
+    monkeypatch.setattr(line_postings, "STRETCH", 100)
+    assert posted(texts) == whole
+    assert {(4, 7, 1), (5, 7, 0)} <= set(whole[1])
