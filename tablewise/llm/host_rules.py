@@ -71,6 +71,15 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
 
+def _fails(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
+
+
+def document_fails(text: Column) -> Column:
+    """``base_failed`` of ``document_measures`` alone, without the measures that it does not need."""
+    return let(words_of(text), lambda words: _fails(F.size(words), _repeated_words(words)))
+
+
 def document_measures(text: Column) -> Column:
     """Struct of a text's measures and ``base_failed``."""
     whole = F.coalesce(text, F.lit(""))
@@ -87,15 +96,12 @@ def document_measures(text: Column) -> Column:
         )
 
     def judged(m: Column) -> Column:
-        failed = (m["n_words"] < MIN_WORDS) | (
-            100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"]
-        )
         return F.struct(
             *[
                 m[c].alias(c)
                 for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
             ],
-            failed.alias("base_failed"),
+            _fails(m["n_words"], m["n_repeat_words"]).alias("base_failed"),
         )
 
     return let(let(words_of(text), measures), judged)
@@ -107,9 +113,13 @@ def host_rates(judged: DataFrame) -> DataFrame:
     ``judged`` has ``source`` and ``base_failed``.  The prior's mean is the
     corpus failure rate; its strength comes from how much more the hosts' rates
     vary than chance alone would explain.  Hosts that do not differ share one rate.
+    The counts are stored first, as the prior and the rates both read them.
     """
-    hosts = judged.groupBy("source").agg(
-        F.count("*").alias("host_docs"), F.count_if("base_failed").alias("host_failures")
+    hosts = staged(
+        judged.groupBy("source").agg(
+            F.count("*").alias("host_docs"),
+            F.sum(F.col("base_failed").cast("long")).alias("host_failures"),
+        )
     )
     n, f = F.col("host_docs").cast("double"), F.col("host_failures").cast("double")
     total = hosts.agg(
@@ -168,7 +178,7 @@ def keep_good_documents(
     The rules are row-local, so they are worked out again here instead of being
     joined on: only the few rejected hosts travel.
     """
-    failed = document_measures(docs["text"])["base_failed"]
+    failed = document_fails(docs["text"])
     hosts = staged(
         host_rates(docs.select("source", failed.alias("base_failed")))
         .where(F.col("host_failure_rate") > max_host_failure_rate)
