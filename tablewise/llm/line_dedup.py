@@ -5,12 +5,13 @@ A line is the set of its words.  Two lines match at a Jaccard similarity of
 document id, or further down in the same document).  With words ordered by
 rarity, matching lines share one of their first few, so only lines that meet on
 such a word are compared, and only while their lengths and the places of that
-word still allow a match.  A bitmap of each set then bounds how much two lines
+word still allow a match.  Two bitmaps of each set then bound how much two lines
 differ, and the lines that pass are compared word by word.
 
-Of equal sets only the first is compared.  Each line is first tried against the
-earliest one it meets; only where that fails are all others tried, so a large
-group of near-copies costs comparisons in proportion to its size.
+Of equal sets only the first takes part in the join.  Each line is first tried
+against the earliest one that it meets on its rarest words; what that settles is
+not paired any further, so a large group of near-copies costs comparisons in
+proportion to its size.
 
 Defined cases: blank lines stay and match nothing; a null text has no lines;
 null ids come after all others; rows with equal id and text are one document and
@@ -19,18 +20,20 @@ get the same result; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import line_postings
-from tablewise.llm.common import doc_order, doc_sig, let, remove_staged, staged, staged_at
+from tablewise.llm.common import doc_order, doc_sig, let, remove_staged, staged, staged_at, words_of
 
 SIMILARITY = 0.8
-PAIRS = "bucket int, at_order long, at_sig int, at_pos int, x_order long, x_sig int, x_pos int, more boolean"
+#: Words are ordered by how often their share of so many groups occurs (a power of two).
+WORD_GROUPS = 1 << 17
+#: On how many of its rarest words a line is first tried.
+FIRST_TRIED = 3
+
+#: A line's place: its document's order, and the document's hash and the position in one number.
+PLACE = ["doc_order", "spot"]
+SET = ["set_hash", "size", "bits", "more_bits"]
 
 
 def _short_sig(docs: DataFrame) -> Column:
@@ -38,128 +41,170 @@ def _short_sig(docs: DataFrame) -> Column:
     return F.hash(doc_sig(docs)).alias("doc_sig")
 
 
-def _place(prefix: str, name: str) -> Column:
-    """A line's document key and position as one value."""
-    columns = [f"{prefix}{c}" for c in ("order", "sig", "pos")]
-    return F.struct(*[F.col(c).alias(f) for c, f in zip(columns, ("doc_order", "doc_sig", "pos"))]).alias(name)
+def _spot(sig: Column, pos: Column) -> Column:
+    return F.shiftleft(sig.cast("long"), 32).bitwiseOR(pos.cast("long")).alias("spot")
+
+
+def _sig_of(spot: Column) -> Column:
+    return F.shiftright(spot, 32).cast("int")
+
 
+def _pos_of(spot: Column) -> Column:
+    return spot.bitwiseAND(F.lit(2**32 - 1)).cast("int")
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_order(docs), _short_sig(docs), "text")
 
+def _group(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(WORD_GROUPS - 1).cast("long")).cast("int")
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """For each group of words, a level that rises with its count over all documents.
 
-    The array has ``line_postings.WORD_GROUPS`` entries whatever the corpus.
+def word_rarity(docs: DataFrame) -> Column:
+    """An array with, for each group of words, a level that rises with its count over all documents.
+
+    The array has ``WORD_GROUPS`` entries whatever the corpus, so it fits into the plan.
     """
-    counts = _keyed(docs).mapInArrow(line_postings.word_counts, "g long, n long").groupBy("g").agg(F.sum("n").alias("n"))
-    levels = np.zeros(line_postings.WORD_GROUPS, np.uint8)
-    for g, level in counts.select("g", F.round(5 * F.log2("n")).cast("int")).collect():
+    words = docs.select(F.explode(words_of(docs["text"])).alias("word"))
+    counts = words.groupBy(_group(F.xxhash64("word")).alias("g")).count()
+    levels = [0] * WORD_GROUPS
+    for g, level in counts.select("g", F.round(5 * F.log2("count")).cast("int")).collect():
         levels[g] = level
-    return levels
-
-
-def _pairs_table(bucket: int, later: np.ndarray, earlier: np.ndarray | None, more: np.ndarray) -> pa.Table:
-    """``PAIRS`` rows; without ``earlier``, of lines known to repeat one."""
-    none = pa.nulls(len(later), pa.int64())
-    other = [none, none.cast(pa.int32()), none.cast(pa.int32())]
-    if earlier is not None:
-        other = [pa.array(earlier[c]) for c in ("order", "sig", "pos")]
-    columns = [pa.array(np.full(len(later), bucket, np.int32)), *[pa.array(later[c]) for c in ("order", "sig", "pos")]]
-    names = ["bucket", "at_order", "at_sig", "at_pos", "x_order", "x_sig", "x_pos", "more"]
-    return pa.table([*columns, *other, pa.array(more)], names)
-
-
-def _first_meetings(rows: pa.Table, similarity: float) -> pa.Table:
-    """The lines of a bucket that repeat a word set, and those that may match, with the earliest they meet."""
-    bucket = rows["bucket"][0].as_py()
-    posts, copies = line_postings.split_copies(line_postings.unpack(rows["posts"], line_postings.POST))
-    gone = np.concatenate([copies, line_postings.unpack(rows["gone"], line_postings.GONE)])
-    found = [_pairs_table(bucket, gone, None, np.zeros(len(gone), bool))]
-    found += [_pairs_table(bucket, *x) for x in line_postings.meeting_lines(posts, similarity)]
-    return pa.concat_tables(found)
-
-
-def _all_meetings(rows: pa.Table, lines: pa.Table, similarity: float) -> pa.Table:
-    """All earlier lines of a bucket that the given ``lines`` may match."""
-    none = np.empty(0, line_postings.POST)
-    found = [_pairs_table(0, none, none, np.zeros(0, bool))]
-    if rows.num_rows and lines.num_rows:
-        posts, _ = line_postings.split_copies(line_postings.unpack(rows["posts"], line_postings.POST))
-        open_ = np.empty(lines.num_rows, line_postings.GONE)
-        for c, name in (("order", "doc_order"), ("sig", "doc_sig"), ("pos", "pos")):
-            open_[c] = lines[name].to_numpy()
-        wanted = np.isin(line_postings.place_hash(posts), line_postings.place_hash(open_))
-        found += [_pairs_table(0, *x) for x in line_postings.meeting_lines(posts, similarity, wanted)]
-    return pa.concat_tables(found)
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
+
+
+def _first_words(size: Column, similarity: float) -> Column:
+    """Of how many of their rarest words two matching sets must share one."""
+    return size - F.ceil(similarity * size - 1e-9).cast("int") + 1
+
+
+def _line_features(line: Column, rarity: Column, similarity: float) -> Column:
+    """Hash, size and bitmaps of a line's word set, and its rarest words."""
+
+    def ranked(word: Column) -> Column:
+        """A word's number: first its level of rarity, then 48 bits of its hash."""
+        return let(
+            F.xxhash64(word),
+            lambda h: F.shiftleft(F.get(rarity, _group(h)).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(h, 16)),
+        )
+
+    def bitmap(words: Column, half: int) -> Column:
+        """The parity of the words that fall on each of 64 bits, for one half of all words."""
+        bit = lambda w: F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.shiftright(w, 32).bitwiseAND(F.lit(63)).cast("int")
+        )
+        mine = F.filter(words, lambda w: F.shiftright(w, 38).bitwiseAND(F.lit(1)) == half)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(bit(w)))
+
+    def features(words: Column) -> Column:
+        first = F.slice(words, F.lit(1), _first_words(F.size(words), similarity))
+        return F.struct(
+            F.xxhash64(words).alias("set_hash"),
+            F.size(words).alias("size"),
+            bitmap(words, 0).alias("bits"),
+            bitmap(words, 1).alias("more_bits"),
+            F.transform(first, lambda w: w.bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("words"),
+        )
+
+    return let(F.sort_array(F.transform(F.array_distinct(words_of(line)), ranked)), features)
+
+
+def _least_shared(size: Column, other: Column, similarity: float) -> Column:
+    """Words that two sets of these sizes must share at least."""
+    return F.ceil(similarity / (1 + similarity) * (size + other) - 1e-9)
+
+
+def _may_match(similarity: float) -> Column:
+    """Whether lines that meet on a word (columns of the earlier one start with ``x_``) can still match."""
+    size, other = F.col("size"), F.col("x_size")
+    need = _least_shared(size, other, similarity)
+    rest = F.least(size - F.col("at"), other - F.col("x_at"))
+    differ = F.bit_count(F.col("bits").bitwiseXOR(F.col("x_bits"))) + F.bit_count(
+        F.col("more_bits").bitwiseXOR(F.col("x_more_bits"))
+    )
+    earlier = (F.col("x_doc_order") < F.col("doc_order")) | (
+        (F.col("x_doc_order") == F.col("doc_order")) & (F.col("x_spot") < F.col("spot"))
+    )
+    return earlier & (rest >= need) & (differ <= size + other - 2 * need)
+
+
+def _posts(heads: DataFrame, words: Column) -> DataFrame:
+    """A row for each of the given words of each line; ``at`` tells how many rarer ones the line has."""
+    return heads.select(*PLACE, *SET[1:], F.posexplode(words).alias("at", "word"))
+
+
+def _meetings(posts: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """Places of lines and of earlier ones that they may match."""
+    return (
+        posts.join(earlier, F.col("word") == F.col("x_word"))
+        .where(_may_match(similarity))
+        .select(*PLACE, "x_doc_order", "x_spot")
+        .distinct()
+    )
 
 
 def _matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The later lines (``at``) of the pairs (``at``, ``x_at``) that match word by word."""
-    needed = pairs.select(F.explode(F.array("at", "x_at")).alias("at")).groupBy(
-        F.col("at.doc_order").alias("of_order"), F.col("at.doc_sig").alias("of_sig")
-    ).agg(F.collect_set("at.pos").alias("positions"))
-    texts = _keyed(docs).join(needed, (F.col("doc_order") == F.col("of_order")) & (F.col("doc_sig") == F.col("of_sig")))
+    """The places of the later lines of the pairs that match word by word."""
+    pairs = staged(pairs)
+    both = F.array(F.struct(*PLACE), F.struct(F.col("x_doc_order").alias("doc_order"), F.col("x_spot").alias("spot")))
+    needed = (
+        pairs.select(F.inline(both))
+        .groupBy(F.col("doc_order").alias("of_order"), _sig_of(F.col("spot")).alias("of_sig"))
+        .agg(F.collect_set(_pos_of(F.col("spot"))).alias("positions"))
+    )
+    texts = docs.select(doc_order(docs), _short_sig(docs), "text").join(
+        needed, (F.col("doc_order") == F.col("of_order")) & (F.col("doc_sig") == F.col("of_sig"))
+    )
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("positions", lambda p: F.struct(p.alias("pos"), F.get(lines, p).alias("line"))),
     )
     lines = staged(
-        texts.select("doc_order", "doc_sig", F.explode(picked).alias("l"))
-        .select(F.struct("doc_order", "doc_sig", "l.pos").alias("at"), "l.line")
-        .dropDuplicates(["at"])
+        texts.select("doc_order", "doc_sig", F.inline(picked))
+        .select("doc_order", _spot(F.col("doc_sig"), F.col("pos")), "line")
+        .dropDuplicates(PLACE)
     )
-    text = lambda name: lines.select(F.col("at").alias(name), F.col("line").alias(f"{name}_line"))
-    both = pairs.join(text("this"), F.col("at") == F.col("this")).join(text("that"), F.col("x_at") == F.col("that"))
+    earlier = lines.select(*[F.col(c).alias(f"x_{c}") for c in lines.columns])
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = []
-            for this, that in zip(batch["this_line"].cast(pa.binary()), batch["that_line"].cast(pa.binary())):
-                a, b = set(this.as_py().split()), set(that.as_py().split())
-                marks.append(len(a & b) >= similarity * len(a | b) - 1e-9)
-            yield batch.select(["at"]).filter(pa.array(marks, pa.bool_()))
+    def match(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets["this"], sets["that"]))
+        return shared >= _least_shared(F.size(sets["this"]), F.size(sets["that"]), similarity)
 
-    schema = pairs.select("at").schema
-    return both.select("at", "this_line", "that_line").mapInArrow(alike, schema).distinct()
+    words = lambda name: F.array_distinct(words_of(F.col(name)))
+    alike = let(F.struct(words("line").alias("this"), words("x_line").alias("that")), match)
+    return pairs.join(lines, PLACE).join(earlier, ["x_doc_order", "x_spot"]).where(alike).select(*PLACE).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_order, doc_sig, gone``: positions, from 0, of the lines to remove."""
-    rarity = word_rarity(docs)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed, packed_path = staged_at(
-        _keyed(docs).mapInArrow(
-            lambda batches: line_postings.packed_posts(batches, rarity, similarity, buckets), line_postings.PACKED
-        )
+    spark, rarity = docs.sparkSession, word_rarity(docs)
+    lines, lines_path = staged_at(
+        docs.select(doc_order(docs), _short_sig(docs), F.posexplode(F.split(docs["text"], "\n")).alias("pos", "line"))
+        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+        .select("doc_order", _spot(F.col("doc_sig"), F.col("pos")), _line_features(F.col("line"), rarity, similarity).alias("f"))
+        .select(*PLACE, "f.*")
     )
-    found = staged(packed.groupBy("bucket").applyInArrow(lambda rows: _first_meetings(rows, similarity), PAIRS))
-    copies = found.where("x_order is null").select(_place("at_", "at"))
-    met = found.where("x_order is not null").select("bucket", _place("at_", "at"), _place("x_", "x_at"), "more")
-    tried = staged(
-        met.groupBy("at")
-        .agg(F.min("x_at").alias("x_at"), F.max("x_at").alias("last"), F.max("more").alias("more"))
-        .select("at", "x_at", (F.col("more") | (F.col("x_at") != F.col("last"))).alias("more"))
-        .join(copies.distinct(), "at", "left_anti")
-    )
-    settled = staged(_matched(tried, docs, similarity))
-    open_ = tried.where("more").join(settled, "at", "left_anti").select("at")
-    again = met.join(open_, "at", "left_semi").select("bucket", "at.*").distinct()
-    rest = staged(
-        packed.select("bucket", "posts")
-        .groupBy("bucket")
-        .cogroup(again.groupBy("bucket"))
-        .applyInArrow(lambda rows, lines: _all_meetings(rows, lines, similarity), PAIRS)
-        .select(_place("at_", "at"), _place("x_", "x_at"))
-        .distinct()
+    heads, heads_path = staged_at(
+        lines.groupBy(*SET).agg(F.min(F.struct(*PLACE, "words")).alias("head")).select(*SET, "head.*")
+    )
+    copies = staged(lines.select(*PLACE).distinct().join(heads.select(*PLACE), PLACE, "left_anti"))
+    remove_staged(spark, lines_path)
+
+    fields = [*PLACE, *SET[1:], "at"]
+    tried = _posts(heads, F.slice("words", 1, FIRST_TRIED))
+    earliest = (
+        tried.groupBy(F.col("word").alias("x_word"))
+        .agg(F.min(F.struct(*fields)).alias("x"))
+        .select("x_word", *[F.col(f"x.{c}").alias(f"x_{c}") for c in fields])
     )
-    remove_staged(docs.sparkSession, packed_path)
+    settled = staged(_matched(_meetings(tried, earliest, similarity), docs, similarity))
+    posts = _posts(heads, F.col("words"))
+    earlier = posts.select(*[F.col(c).alias(f"x_{c}") for c in [*fields, "word"]])
+    open_ = _posts(heads.join(settled, PLACE, "left_anti"), F.col("words"))
+    matched = staged(_matched(_meetings(open_, earlier, similarity), docs, similarity))
+    remove_staged(spark, heads_path)
     return (
         copies.unionAll(settled)
-        .unionAll(_matched(rest, docs, similarity))
-        .groupBy("at.doc_order", "at.doc_sig")
-        .agg(F.collect_set("at.pos").alias("gone"))
+        .unionAll(matched)
+        .groupBy("doc_order", _sig_of(F.col("spot")).alias("doc_sig"))
+        .agg(F.collect_set(_pos_of(F.col("spot"))).alias("gone"))
     )
 
 
