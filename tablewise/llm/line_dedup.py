@@ -9,8 +9,8 @@ word still allow a match.  Two bitmaps of each set then bound how much two lines
 differ, and the lines that pass are compared word by word.
 
 Of equal sets only the first takes part in the join.  Each line is first tried
-against the earliest one that it meets on its rarest words; what that settles is
-not paired any further, so a large group of near-copies costs comparisons in
+against the earliest one that it meets on each word; what that settles is not
+paired any further, so a large group of near-copies costs comparisons in
 proportion to its size.
 
 Defined cases: blank lines stay and match nothing; a null text has no lines;
@@ -28,8 +28,6 @@ from tablewise.llm.common import doc_order, doc_sig, let, remove_staged, staged,
 SIMILARITY = 0.8
 #: Words are ordered by how often their share of so many groups occurs (a power of two).
 WORD_GROUPS = 1 << 17
-#: On how many of its rarest words a line is first tried.
-FIRST_TRIED = 3
 
 #: A line's place: its document's order, and the document's hash and the position in one number.
 PLACE = ["doc_order", "spot"]
@@ -125,9 +123,9 @@ def _may_match(similarity: float) -> Column:
     return earlier & (rest >= need) & (differ <= size + other - 2 * need)
 
 
-def _posts(heads: DataFrame, words: Column) -> DataFrame:
-    """A row for each of the given words of each line; ``at`` tells how many rarer ones the line has."""
-    return heads.select(*PLACE, *SET[1:], F.posexplode(words).alias("at", "word"))
+def _posts(heads: DataFrame) -> DataFrame:
+    """A row for each of the rarest words of each line; ``at`` tells how many rarer ones the line has."""
+    return heads.select(*PLACE, *SET[1:], F.posexplode("words").alias("at", "word"))
 
 
 def _meetings(posts: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
@@ -188,16 +186,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     remove_staged(spark, lines_path)
 
     fields = [*PLACE, *SET[1:], "at"]
-    tried = _posts(heads, F.slice("words", 1, FIRST_TRIED))
+    posts = _posts(heads)
     earliest = (
-        tried.groupBy(F.col("word").alias("x_word"))
+        posts.groupBy(F.col("word").alias("x_word"))
         .agg(F.min(F.struct(*fields)).alias("x"))
         .select("x_word", *[F.col(f"x.{c}").alias(f"x_{c}") for c in fields])
     )
-    settled = staged(_matched(_meetings(tried, earliest, similarity), docs, similarity))
-    posts = _posts(heads, F.col("words"))
+    settled = staged(_matched(_meetings(posts, earliest, similarity), docs, similarity))
     earlier = posts.select(*[F.col(c).alias(f"x_{c}") for c in [*fields, "word"]])
-    open_ = _posts(heads.join(settled, PLACE, "left_anti"), F.col("words"))
+    open_ = _posts(heads.join(settled, PLACE, "left_anti"))
     matched = staged(_matched(_meetings(open_, earlier, similarity), docs, similarity))
     remove_staged(spark, heads_path)
     return (
