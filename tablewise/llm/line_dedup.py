@@ -28,6 +28,8 @@ from tablewise.llm.common import doc_order, doc_sig, let, remove_staged, staged,
 SIMILARITY = 0.8
 #: Words are ordered by how often their share of so many groups occurs (a power of two).
 WORD_GROUPS = 1 << 17
+#: Added to ``at`` in the posts of settled lines: past any size, so they match nothing earlier any more.
+SETTLED = 1 << 30
 
 #: A line's place: its document's order, and the document's hash and the position in one number.
 PLACE = ["doc_order", "spot"]
@@ -110,30 +112,31 @@ def _least_shared(size: Column, other: Column, similarity: float) -> Column:
 
 
 def _may_match(similarity: float) -> Column:
-    """Whether lines that meet on a word (columns of the earlier one start with ``x_``) can still match."""
-    size, other = F.col("size"), F.col("x_size")
-    need = _least_shared(size, other, similarity)
-    rest = F.least(size - F.col("at"), other - F.col("x_at"))
-    differ = F.bit_count(F.col("bits").bitwiseXOR(F.col("x_bits"))) + F.bit_count(
-        F.col("more_bits").bitwiseXOR(F.col("x_more_bits"))
+    """Whether a line (``this``) and an earlier one (``x``) that meet on a word can still match."""
+    this, x = (lambda name: F.col(f"this.{name}")), (lambda name: F.col(f"x.{name}"))
+    need = _least_shared(this("size"), x("size"), similarity)
+    rest = F.least(this("size") - this("at"), x("size") - x("at").bitwiseAND(F.lit(SETTLED - 1)))
+    differ = F.bit_count(this("bits").bitwiseXOR(x("bits"))) + F.bit_count(this("more_bits").bitwiseXOR(x("more_bits")))
+    earlier = (x("doc_order") < this("doc_order")) | (
+        (x("doc_order") == this("doc_order")) & (x("spot") < this("spot"))
     )
-    earlier = (F.col("x_doc_order") < F.col("doc_order")) | (
-        (F.col("x_doc_order") == F.col("doc_order")) & (F.col("x_spot") < F.col("spot"))
-    )
-    return earlier & (rest >= need) & (differ <= size + other - 2 * need)
+    return earlier & (rest >= need) & (differ <= this("size") + x("size") - 2 * need)
 
 
-def _posts(heads: DataFrame) -> DataFrame:
+def _posts(heads: DataFrame, shift: Column = F.lit(0)) -> DataFrame:
     """A row for each of the rarest words of each line; ``at`` tells how many rarer ones the line has."""
-    return heads.select(*PLACE, *SET[1:], F.posexplode("words").alias("at", "word"))
+    return heads.select(*PLACE, *SET[1:], shift.alias("shift"), F.posexplode("words").alias("i", "word")).select(
+        *PLACE, *SET[1:], (F.col("i") + F.col("shift")).alias("at"), "word"
+    )
 
 
 def _meetings(posts: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
     """Places of lines and of earlier ones that they may match."""
     return (
-        posts.join(earlier, F.col("word") == F.col("x_word"))
+        posts.alias("this")
+        .join(earlier.alias("x"), F.col("this.word") == F.col("x.word"))
         .where(_may_match(similarity))
-        .select(*PLACE, "x_doc_order", "x_spot")
+        .select("this.doc_order", "this.spot", F.col("x.doc_order").alias("x_doc_order"), F.col("x.spot").alias("x_spot"))
         .distinct()
     )
 
@@ -185,17 +188,14 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     copies = staged(lines.select(*PLACE).distinct().join(heads.select(*PLACE), PLACE, "left_anti"))
     remove_staged(spark, lines_path)
 
-    fields = [*PLACE, *SET[1:], "at"]
     posts = _posts(heads)
-    earliest = (
-        posts.groupBy(F.col("word").alias("x_word"))
-        .agg(F.min(F.struct(*fields)).alias("x"))
-        .select("x_word", *[F.col(f"x.{c}").alias(f"x_{c}") for c in fields])
-    )
+    fields = [c for c in posts.columns if c != "word"]
+    earliest = posts.groupBy("word").agg(F.min(F.struct(*fields)).alias("post")).select("word", "post.*")
     settled = staged(_matched(_meetings(posts, earliest, similarity), docs, similarity))
-    earlier = posts.select(*[F.col(c).alias(f"x_{c}") for c in [*fields, "word"]])
-    open_ = _posts(heads.join(settled, PLACE, "left_anti"))
-    matched = staged(_matched(_meetings(open_, earlier, similarity), docs, similarity))
+    # Both sides of this join are the same rows, which Spark then shuffles only once.
+    marked = heads.join(settled.withColumn("settled", F.lit(SETTLED)), PLACE, "left")
+    posts = _posts(marked, F.coalesce("settled", F.lit(0)))
+    matched = staged(_matched(_meetings(posts, posts, similarity), docs, similarity))
     remove_staged(spark, heads_path)
     return (
         copies.unionAll(settled)
