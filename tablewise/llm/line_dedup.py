@@ -123,9 +123,9 @@ def _may_match(similarity: float) -> Column:
     return earlier & (rest >= need) & (differ <= this("size") + x("size") - 2 * need)
 
 
-def _posts(heads: DataFrame, shift: Column = F.lit(0)) -> DataFrame:
+def _posts(heads: DataFrame, shift: Column | int = 0) -> DataFrame:
     """A row for each of the rarest words of each line; ``at`` tells how many rarer ones the line has."""
-    return heads.select(*PLACE, *SET[1:], shift.alias("shift"), F.posexplode("words").alias("i", "word")).select(
+    return heads.select(*PLACE, *SET[1:], F.lit(shift).alias("shift"), F.posexplode("words").alias("i", "word")).select(
         *PLACE, *SET[1:], (F.col("i") + F.col("shift")).alias("at"), "word"
     )
 
