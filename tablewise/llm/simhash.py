@@ -23,10 +23,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import staged
+from tablewise.llm.common import doc_order, doc_sig, staged
 from tablewise.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -59,20 +59,20 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint's bits as a signed long) for every row."""
+    """``doc_id``, ``doc_sig`` and ``fp`` (the fingerprint's bits as a signed long) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             found = np.fromiter(
                 (fingerprint(x.as_py() or b"", shingle_words) for x in texts), np.uint64, len(texts)
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"]
+                [batch.column(0), batch.column(1), pa.array(found.view(np.int64))], ["doc_id", "doc_sig", "fp"]
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, fp long"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc_sig(docs), "text").mapInArrow(
+        run, "doc_id long, doc_sig long, fp long"
     )
 
 
@@ -152,18 +152,24 @@ def links(table: DataFrame, distance: int = MAX_DISTANCE, segments: int = SEGMEN
     return to_smallest.unionAll(found)
 
 
+def _labelled(found: DataFrame, label: Column, distance: int) -> tuple[DataFrame, DataFrame]:
+    """``of_fp, root``: the component of each fingerprint; ``of_root, label``: the smallest label in each."""
+    table = staged(found.groupBy("fp").agg(F.min(label).alias("least")))
+    roots = components(links(table.select("fp"), distance))
+    classes = table.join(roots, table["fp"] == roots["node"], "left").select(
+        F.col("fp").alias("of_fp"), "least", F.coalesce("root", "fp").alias("root")
+    )
+    labels = classes.groupBy(F.col("root").alias("of_root")).agg(F.min("least").alias("label"))
+    return classes.select("of_fp", "root"), labels
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document."""
-    found = staged(fingerprints(docs, shingle_words))
-    table = staged(found.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = components(links(table.select("fp"), distance))
-    labelled = table.join(roots, table["fp"] == roots["node"], "left").select(
-        F.col("fp").alias("of_fp"), "first_id", F.coalesce("root", "fp").alias("root")
-    )
-    ids = labelled.groupBy(F.col("root").alias("of_root")).agg(F.min("first_id").alias("component_id"))
-    classes = labelled.join(ids, F.col("root") == F.col("of_root")).select("of_fp", "component_id")
+    found = staged(fingerprints(docs, shingle_words).select("doc_id", "fp"))
+    classes, ids = _labelled(found, F.col("doc_id"), distance)
+    classes = classes.join(ids, F.col("root") == F.col("of_root")).select("of_fp", F.col("label").alias("component_id"))
     return found.join(classes, F.col("fp") == F.col("of_fp")).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -172,18 +178,20 @@ def near_duplicates(
 def one_of_each_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: each component keeps one row, that of its smallest id."""
-    groups = near_duplicates(docs, shingle_words, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("component_id").alias("kept_id")
-    ).distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), "text")
-    return (
-        docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-        .withColumn("_place", F.row_number().over(first))
-        .where("_place = 1")
-        .drop("_place")
-    )
+    """The rows of ``docs`` without near-duplicates: each component keeps one row, that of its smallest key.
+
+    The key is the id with a hash of the text, so documents without an id, or
+    different ones that share an id, each stand for their own component.
+    """
+    found = fingerprints(docs, shingle_words)
+    found = staged(found.select(doc_order(found), "doc_sig", "fp"))
+    _, keys = _labelled(found, F.struct("doc_order", "doc_sig"), distance)
+    kept = keys.select(F.col("label.doc_order").alias("kept_order"), F.col("label.doc_sig").alias("kept_sig"))
+    # Copies of a row have one key; most of them go before the shuffle.
+    rows = docs.select("*", doc_order(docs).alias("_order"), doc_sig(docs).alias("_sig")).dropDuplicates(["_order", "_sig"])
+    return rows.join(
+        kept, (F.col("_order") == F.col("kept_order")) & (F.col("_sig") == F.col("kept_sig")), "left_semi"
+    ).drop("_order", "_sig")
 
 
 def near_duplicates_job(spark: SparkSession, source: str) -> DataFrame:

@@ -54,6 +54,16 @@ def test_one_document_of_each_group_stays(make_docs):
     assert simhash.one_of_each_group(make_docs([])).count() == 0
 
 
+def test_each_group_keeps_one_document_whatever_its_ids(make_docs):
+    texts = ["red green blue white", "one two three four five", "north south east west"]
+    rows = [(i, t) for i in (None, 7) for t in texts]
+    rows += [(None, "no id at all here"), (None, "No id at all here"), (None, "no id at all here"), (None, None)]
+    kept = [(r.doc_id, (r.text or "").lower()) for r in simhash.one_of_each_group(make_docs(rows).repartition(3)).collect()]
+    assert sorted(kept, key=str) == sorted([*((7, t) for t in texts), (None, "no id at all here"), (None, "")], key=str)
+    alone = [(r.doc_id, r.text) for r in simhash.one_of_each_group(make_docs([(None, t) for t in texts])).collect()]
+    assert sorted(alone, key=str) == sorted([(None, t) for t in texts], key=str)
+
+
 def test_links_find_all_near_fingerprints(spark):
     rng = random.Random(3)
     prints = {rng.getrandbits(64) for _ in range(150)}
