@@ -49,11 +49,12 @@ def _later_windows(rows: pa.Table, window: int) -> pa.Table:
     """Spans of the windows in one bucket that start earlier elsewhere."""
     records, strings, bare = windows.unpack_runs(rows)
     place = np.lexsort((records["start"], records["sig"], records["order"]))
+    spot = records[["order", "sig", "start"]]  # a repeated row may differ in the other fields
     first: dict[bytes, int] = {}
     again = []
     for i in place.tolist():
         j = first.setdefault(strings[i], i)
-        if j != i and records[i] != records[j]:
+        if j != i and spot[i] != spot[j]:
             again.append(i)
     kept = np.fromiter(first.values(), np.int64, len(first))
     _, group, size = np.unique(records["key"][kept], return_inverse=True, return_counts=True)

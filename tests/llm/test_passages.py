@@ -47,6 +47,13 @@ def test_repeated_rows_are_one_document(make_docs):
     assert passages.without_later_passages(make_docs([])).count() == 0
 
 
+def test_a_row_repeated_in_another_partition_keeps_its_passage(make_docs):
+    text = " ".join(f"v{i}" for i in range(50))
+    docs = make_docs([(1, text), (2, text)]).coalesce(1).unionAll(make_docs([(1, text)]).repartition(2))
+    got = Counter((r.doc_id, r.n_removed) for r in passages.without_later_passages(docs).collect())
+    assert got == {(1, 0): 2, (2, 50): 1}
+
+
 @pytest.mark.parametrize("window,group", [(20, 4), (50, 8)])
 def test_runs_cover_all_windows_and_equal_windows_share_a_minimiser(window, group):
     rng = np.random.default_rng(1)
