@@ -17,16 +17,19 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablewise.llm.common import staged
 
@@ -36,6 +39,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: Splits a text into the parts inside which this vocabulary merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+#: tiktoken's pattern search gives up on runs of about a million white-space characters.
+LONG_BLANK = 500_000
 #: Pieces numbered by one task.
 NUMBERED = 20_000
 
@@ -49,16 +54,27 @@ def _encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(ranks_file: str) -> Tokenizer:
+    """The same vocabulary from the JSON file beside the ranks: slower, for texts of any shape."""
+    return Tokenizer.from_file(str(Path(ranks_file).with_suffix(".json")))
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The ids of a text."""
+    if len(text) > LONG_BLANK and any(b - a > LONG_BLANK for a, b in (m.span() for m in re.finditer(r"\s+", text))):
+        return np.array(_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids, "<u4")
+    return _encoding(ranks_file).encode_to_numpy(text, allowed_special="all")
+
+
 def pieces(docs: DataFrame, ranks_file: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's ids with the end id, cut into pieces of ``most`` tokens; the first may be shorter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_file)
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, END_ID).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", ranks_file), END_ID).astype("<u4")
                 cuts = [0, *range(len(ids) % most or most, len(ids) + 1, most)]
                 rows += [
                     (doc, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))

@@ -62,3 +62,10 @@ def test_pieces_hold_the_tokenizer_ids_and_fill_sequences(spark, data_dir, make_
     total = sum(r.length for r in got)
     assert len(sequences) <= -(-total // 2048) + 2
     assert packing.packed_documents(make_docs([]), f"{FOLDER}/{packing.RANKS}").count() == 0
+
+
+def test_a_text_with_a_very_long_blank_is_packed(make_docs):
+    text = "some words" + " " * 1_000_100 + "and more"  # made up for this test
+    ids = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    got = packing.pieces(make_docs([(1, text)]), f"{FOLDER}/{packing.RANKS}", 10**7).collect()
+    assert [(r.length, r.ids_crc32) for r in got] == [(len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4").tobytes()))]
