@@ -31,28 +31,12 @@ WORD_GROUPS = 1 << 17
 #: Added to ``at`` in the posts of settled lines: past any size, so they match nothing earlier any more.
 SETTLED = 1 << 30
 
-#: A line's place: its document's order, and the document's hash and the position in one number.
-PLACE = ["doc_order", "spot"]
+#: A line's place: its document's key and the position in the document.
+PLACE = ["doc_order", "doc_sig", "pos"]
+X_PLACE = [f"x_{c}" for c in PLACE]
 SET = ["set_hash", "size", "bits", "more_bits"]
 
 
-def _short_sig(docs: DataFrame) -> Column:
-    """32 bits of the text's hash: they only tell apart texts of equal id."""
-    return F.hash(doc_sig(docs)).alias("doc_sig")
-
-
-def _spot(sig: Column, pos: Column) -> Column:
-    return F.shiftleft(sig.cast("long"), 32).bitwiseOR(pos.cast("long")).alias("spot")
-
-
-def _sig_of(spot: Column) -> Column:
-    return F.shiftright(spot, 32).cast("int")
-
-
-def _pos_of(spot: Column) -> Column:
-    return spot.bitwiseAND(F.lit(2**32 - 1)).cast("int")
-
-
 def _group(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(F.lit(WORD_GROUPS - 1).cast("long")).cast("int")
 
@@ -117,8 +101,9 @@ def _may_match(similarity: float) -> Column:
     need = _least_shared(this("size"), x("size"), similarity)
     rest = F.least(this("size") - this("at"), x("size") - x("at").bitwiseAND(F.lit(SETTLED - 1)))
     differ = F.bit_count(this("bits").bitwiseXOR(x("bits"))) + F.bit_count(this("more_bits").bitwiseXOR(x("more_bits")))
+    same_text = (x("doc_sig") == this("doc_sig")) & (x("pos") < this("pos"))
     earlier = (x("doc_order") < this("doc_order")) | (
-        (x("doc_order") == this("doc_order")) & (x("spot") < this("spot"))
+        (x("doc_order") == this("doc_order")) & ((x("doc_sig") < this("doc_sig")) | same_text)
     )
     return earlier & (rest >= need) & (differ <= this("size") + x("size") - 2 * need)
 
@@ -136,7 +121,7 @@ def _meetings(posts: DataFrame, earlier: DataFrame, similarity: float) -> DataFr
         posts.alias("this")
         .join(earlier.alias("x"), F.col("this.word") == F.col("x.word"))
         .where(_may_match(similarity))
-        .select("this.doc_order", "this.spot", F.col("x.doc_order").alias("x_doc_order"), F.col("x.spot").alias("x_spot"))
+        .select(*[f"this.{c}" for c in PLACE], *[F.col(f"x.{c}").alias(f"x_{c}") for c in PLACE])
         .distinct()
     )
 
@@ -144,24 +129,20 @@ def _meetings(posts: DataFrame, earlier: DataFrame, similarity: float) -> DataFr
 def _matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The places of the later lines of the pairs that match word by word."""
     pairs = staged(pairs)
-    both = F.array(F.struct(*PLACE), F.struct(F.col("x_doc_order").alias("doc_order"), F.col("x_spot").alias("spot")))
+    both = F.array(F.struct(*PLACE), F.struct(*[F.col(x).alias(c) for x, c in zip(X_PLACE, PLACE)]))
     needed = (
         pairs.select(F.inline(both))
-        .groupBy(F.col("doc_order").alias("of_order"), _sig_of(F.col("spot")).alias("of_sig"))
-        .agg(F.collect_set(_pos_of(F.col("spot"))).alias("positions"))
+        .groupBy(F.col("doc_order").alias("of_order"), F.col("doc_sig").alias("of_sig"))
+        .agg(F.collect_set("pos").alias("positions"))
     )
-    texts = docs.select(doc_order(docs), _short_sig(docs), "text").join(
+    texts = docs.select(doc_order(docs), doc_sig(docs), "text").join(
         needed, (F.col("doc_order") == F.col("of_order")) & (F.col("doc_sig") == F.col("of_sig"))
     )
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("positions", lambda p: F.struct(p.alias("pos"), F.get(lines, p).alias("line"))),
     )
-    lines = staged(
-        texts.select("doc_order", "doc_sig", F.inline(picked))
-        .select("doc_order", _spot(F.col("doc_sig"), F.col("pos")), "line")
-        .dropDuplicates(PLACE)
-    )
+    lines = staged(texts.select("doc_order", "doc_sig", F.inline(picked)).dropDuplicates(PLACE))
     earlier = lines.select(*[F.col(c).alias(f"x_{c}") for c in lines.columns])
 
     def match(sets: Column) -> Column:
@@ -170,16 +151,16 @@ def _matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
 
     words = lambda name: F.array_distinct(words_of(F.col(name)))
     alike = let(F.struct(words("line").alias("this"), words("x_line").alias("that")), match)
-    return pairs.join(lines, PLACE).join(earlier, ["x_doc_order", "x_spot"]).where(alike).select(*PLACE).distinct()
+    return pairs.join(lines, PLACE).join(earlier, X_PLACE).where(alike).select(*PLACE).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_order, doc_sig, gone``: positions, from 0, of the lines to remove."""
     spark, rarity = docs.sparkSession, word_rarity(docs)
     lines, lines_path = staged_at(
-        docs.select(doc_order(docs), _short_sig(docs), F.posexplode(F.split(docs["text"], "\n")).alias("pos", "line"))
+        docs.select(doc_order(docs), doc_sig(docs), F.posexplode(F.split(docs["text"], "\n")).alias("pos", "line"))
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .select("doc_order", _spot(F.col("doc_sig"), F.col("pos")), _line_features(F.col("line"), rarity, similarity).alias("f"))
+        .select(*PLACE, _line_features(F.col("line"), rarity, similarity).alias("f"))
         .select(*PLACE, "f.*")
     )
     heads, heads_path = staged_at(
@@ -200,8 +181,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return (
         copies.unionAll(settled)
         .unionAll(matched)
-        .groupBy("doc_order", _sig_of(F.col("spot")).alias("doc_sig"))
-        .agg(F.collect_set(_pos_of(F.col("spot"))).alias("gone"))
+        .groupBy("doc_order", "doc_sig")
+        .agg(F.collect_set("pos").alias("gone"))
     )
 
 
@@ -211,7 +192,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
         F.struct("doc_order", "doc_sig").alias("gone_key"), "gone"
     )
     row = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
-    joined = docs.select(row, F.struct(doc_order(docs), _short_sig(docs)).alias("key")).join(
+    joined = docs.select(row, F.struct(doc_order(docs), doc_sig(docs)).alias("key")).join(
         gone, F.col("key") == F.col("gone_key"), "left"
     )
     none = F.array().cast("array<int>")

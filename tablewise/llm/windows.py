@@ -31,7 +31,7 @@ from tablewise.llm.common import doc_order, doc_sig
 RUN = np.dtype(
     [
         ("order", "<i8"),
-        ("sig", "<u4"),
+        ("sig", "<i8"),
         ("start", "<i8"),
         ("windows", "<i4"),
         ("size", "<i4"),
@@ -60,9 +60,8 @@ class Tokens:
 
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_order, doc_sig, text`` (and ``more``), with a signature of 32 bits."""
-    sig = doc_sig(docs).bitwiseAND(F.lit(0xFFFFFFFF)).alias("doc_sig")
-    return docs.select(doc_order(docs), sig, "text", *more)
+    """``doc_order, doc_sig, text`` (and ``more``)."""
+    return docs.select(doc_order(docs), doc_sig(docs), "text", *more)
 
 
 def runs_of(hashes: np.ndarray, window: int, group: int) -> tuple[np.ndarray, ...]:
@@ -209,7 +208,7 @@ def spans_table(records: np.ndarray) -> pa.Table:
     return pa.table(
         {
             "doc_order": records["order"],
-            "doc_sig": records["sig"].astype(np.int64),
+            "doc_sig": records["sig"],
             "start": records["start"],
             "windows": records["windows"],
         }

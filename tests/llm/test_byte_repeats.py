@@ -55,3 +55,11 @@ def test_repeated_rows_are_one_document(make_docs):
     docs = make_docs([(1, text), (1, text), (None, text)])
     assert {r.n_removed for r in byte_repeats.without_repeats(docs).collect()} == {500}
     assert byte_repeats.without_repeats(make_docs([])).count() == 0
+
+
+def test_documents_without_id_keep_apart(make_docs):
+    shared = " ".join(f"v{i}" for i in range(60))
+    # The hashes of the last two texts agree in their lower 32 bits.
+    docs = make_docs([(1, shared), (None, f"{shared} 24883"), (None, "short 29518")])
+    got = sorted((r.n_bytes, r.n_removed) for r in byte_repeats.without_repeats(docs).collect())
+    assert got == [(11, 0), (len(shared), len(shared)), (len(shared) + 6, len(shared))]

@@ -45,3 +45,10 @@ def test_odd_rows(make_docs):
     got = sorted((str(r.doc.doc_id), r.n_lines, r.n_removed, r.doc.text) for r in line_dedup.without_repeated_lines(docs).collect() if r.doc.text is not None)
     assert got == [("1", 2, 0, "same line\nother")] * 2 + [("None", 2, 1, "new")]
     assert line_dedup.cleaned_documents(make_docs([])).count() == 0
+
+
+def test_documents_without_id_keep_apart(make_docs):
+    # The hashes of the last two texts agree in 32 bits once they are shortened by Spark's hash().
+    docs = make_docs([(1, "one two three"), (None, "one two three\n9200"), (None, "four five six\nlast 143611")])
+    got = sorted(r.text for r in line_dedup.cleaned_documents(docs).collect())
+    assert got == ["9200", "four five six\nlast 143611", "one two three"]

@@ -54,6 +54,14 @@ def test_a_row_repeated_in_another_partition_keeps_its_passage(make_docs):
     assert got == {(1, 0): 2, (2, 50): 1}
 
 
+def test_documents_without_id_keep_apart(make_docs):
+    shared = " ".join(f"v{i}" for i in range(60))
+    # The hashes of the last two texts agree in their lower 32 bits.
+    docs = make_docs([(1, shared), (None, f"{shared} 24883"), (None, "short 29518")])
+    got = sorted((r.n_words, r.kept) for r in passages.without_later_passages(docs).collect())
+    assert got == [(2, "short 29518"), (60, shared), (61, "24883")]
+
+
 @pytest.mark.parametrize("window,group", [(20, 4), (50, 8)])
 def test_runs_cover_all_windows_and_equal_windows_share_a_minimiser(window, group):
     rng = np.random.default_rng(1)
