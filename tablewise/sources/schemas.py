@@ -97,6 +97,15 @@ CLEAN_ORDER_ITEMS = _schema(
     ("order_time", T.TimestampNTZType()),
 )
 
+# What each courier earned in a month.
+COURIER_PAY = _schema(
+    ("pay_month", T.DateType()),
+    ("runner_id", T.LongType()),
+    ("runs", T.LongType()),
+    ("km", T.DecimalType(20, 2)),
+    ("pay", T.DecimalType(20, 2)),
+)
+
 LOYALTY_TABLES = {
     "purchases": PURCHASES,
     "menu": MENU,

@@ -7,6 +7,10 @@ one row that names it to the table's log.  Readers take the version published
 last, so a load that stops halfway changes nothing, and whoever still reads an
 older version keeps it.  Tables made from different source folders lie apart.
 
+Tables that belong together can share one version, so that readers never see
+the new one of them beside the old other.  A *ledger* instead grows by parts: each
+part is published once and never changes.
+
 Older versions are never removed here; delete them once nobody reads them.
 """
 
@@ -19,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "version string, published long"
@@ -41,26 +46,72 @@ def table_location(spark: SparkSession, name: str, source: str, root: str | None
     return f"{store_root(spark, root)}/{name}-{source_tag(source)}"
 
 
+def _publish(spark: SparkSession, home: str, version: str, **more: str) -> None:
+    """Name a complete version in the table's log."""
+    row = {"version": version, **more}
+    spark.range(1).coalesce(1).select(
+        *[F.lit(v).alias(k) for k, v in row.items()], F.lit(time.time_ns()).cast("long").alias("published")
+    ).write.mode("append").parquet(f"{home}/log")
+
+
 def store_table(df: DataFrame, name: str, source: str, root: str | None = None) -> DataFrame:
     """Publish the rows of ``df`` as the new version of table ``name`` and return it read back."""
-    spark = df.sparkSession
+    return store_together({"": df}, name, source, root)[""]
+
+
+def store_together(
+    tables: dict[str, DataFrame], name: str, source: str, root: str | None = None
+) -> dict[str, DataFrame]:
+    """Publish several tables as one new version of ``name`` and return them read back."""
+    spark = next(iter(tables.values())).sparkSession
     home = table_location(spark, name, source, root)
     version = f"v-{uuid.uuid4().hex}"
-    df.write.parquet(f"{home}/{version}")
-    spark.range(1).select(
-        F.lit(version).alias("version"), F.lit(time.time_ns()).cast("long").alias("published")
-    ).write.mode("append").parquet(f"{home}/log")
-    return spark.read.schema(df.schema).parquet(f"{home}/{version}")
+    for member, df in tables.items():
+        df.write.parquet(f"{home}/{version}/{member}")
+    _publish(spark, home, version)
+    return {m: spark.read.schema(df.schema).parquet(f"{home}/{version}/{m}") for m, df in tables.items()}
 
 
-def read_stored(spark: SparkSession, name: str, source: str, root: str | None = None) -> DataFrame | None:
-    """The version of table ``name`` published last; None before the first."""
+def read_stored(
+    spark: SparkSession, name: str, source: str, root: str | None = None, member: str = ""
+) -> DataFrame | None:
+    """The version of table ``name`` published last; None before the first.
+
+    ``member`` picks one of several tables stored together.
+    """
     home = table_location(spark, name, source, root)
     if not parquet_exists(spark, f"{home}/log"):
         return None
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{home}/log")
     last = log.orderBy(F.desc("published"), "version").first()
-    return spark.read.parquet(f"{home}/{last['version']}") if last else None
+    return spark.read.parquet(f"{home}/{last['version']}/{member}") if last else None
+
+
+def ledger_parts(spark: SparkSession, name: str, source: str, root: str | None = None) -> dict[str, str]:
+    """The parts of ledger ``name`` with the folder of each, in ascending order."""
+    home = table_location(spark, name, source, root)
+    if not parquet_exists(spark, f"{home}/log"):
+        return {}
+    # Of two jobs that add a part at the same time, the first to publish it counts.
+    first = F.min(F.struct("published", "version"))["version"].alias("version")
+    log = spark.read.schema(f"part string, {LOG_SCHEMA}").parquet(f"{home}/log")
+    return {r["part"]: f"{home}/{r['version']}" for r in log.groupBy("part").agg(first).orderBy("part").collect()}
+
+
+def append_part(df: DataFrame, name: str, part: str, source: str, root: str | None = None) -> None:
+    """Add ``df`` to ledger ``name`` as its part ``part``, which must be new; other parts stay untouched."""
+    home = table_location(df.sparkSession, name, source, root)
+    version = f"v-{uuid.uuid4().hex}"
+    df.write.parquet(f"{home}/{version}")
+    _publish(df.sparkSession, home, version, part=part)
+
+
+def read_ledger(
+    spark: SparkSession, name: str, schema: StructType, source: str, root: str | None = None
+) -> DataFrame:
+    """All parts of ledger ``name``; without rows before the first."""
+    folders = ledger_parts(spark, name, source, root).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def parquet_exists(spark: SparkSession, path: str) -> bool:
