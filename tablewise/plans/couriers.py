@@ -291,6 +291,11 @@ def low_rating_alerts(ratings: DataFrame, clean_runs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def low_rating_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return low_rating_alerts(t.ratings, clean_deliveries(t.runner_orders))
+
+
 def weekly_signups_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly_signups(Tables(spark, root).runners)
 
@@ -455,3 +460,9 @@ SELECT r.runner_id, CAST(coalesce(a.runs, 0) AS BIGINT) AS runs, CAST(coalesce(a
   {rounded('st.rs', 'coalesce(st.rn, 0)')} AS avg_rating
 FROM runners r LEFT JOIN a ON r.runner_id = a.runner_id LEFT JOIN st ON r.runner_id = st.runner_id
 """
+
+LOW_RATING_ALERTS_SQL = f"""
+WITH {CLEAN_RUNS}
+SELECT order_id, runner_id, rating, comments, distance, duration
+FROM ratings JOIN clean_runs USING (order_id) WHERE rating IN (1, 2) AND cancellation = ''
+"""

@@ -294,9 +294,29 @@ def orders_per_customer(customer_orders: DataFrame) -> DataFrame:
         F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("pizzas")
     )
 
+
+def timed_orders(customer_orders: DataFrame) -> DataFrame:
+    """One row per (customer, order): the order's first time, whoever's row has it, and the customer's pizza rows.
+
+    Rows without a customer or an order time count for neither.
+    """
+    first = F.min("t").over(Window.partitionBy("order_id"))
+    return (
+        customer_orders.where("order_time is not null")
+        .groupBy("order_id", "customer_id")
+        .agg(F.min("order_time").alias("t"), F.count("*").alias("pizzas"))
+        .select("customer_id", "order_id", first.alias("order_time"), "pizzas")
+        .where("customer_id is not null")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def order_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_sessions(timed_orders(Tables(spark, root).customer_orders))
+
+
 def items_ordered_job(spark: SparkSession, root: str) -> DataFrame:
     return items_ordered(Tables(spark, root).customer_orders)
 
@@ -461,3 +481,20 @@ SELECT c.customer_id, CAST(count(DISTINCT c.order_id) AS BIGINT) AS orders, CAST
 FROM customer_orders c LEFT JOIN s ON c.order_id = s.order_id
 WHERE c.customer_id IS NOT NULL GROUP BY c.customer_id
 """
+
+ORDER_SESSIONS_SQL = """
+WITH t AS (SELECT order_id, min(order_time) AS placed FROM customer_orders GROUP BY order_id),
+o AS (
+  SELECT customer_id, order_id, placed, count(*) AS pizzas FROM customer_orders JOIN t USING (order_id)
+  WHERE customer_id IS NOT NULL AND order_time IS NOT NULL GROUP BY ALL
+),
+f AS (
+  SELECT *, placed - lag(placed) OVER (PARTITION BY customer_id ORDER BY placed, order_id) <= INTERVAL 60 MINUTE AS same FROM o
+),
+s AS (
+  SELECT *, count(*) FILTER (same IS NOT TRUE) OVER (PARTITION BY customer_id ORDER BY placed, order_id ROWS UNBOUNDED PRECEDING) AS nr
+  FROM f
+)
+SELECT customer_id, min(placed) AS session_start, max(placed) AS session_end, count(*) AS orders, CAST(sum(pizzas) AS BIGINT) AS pizzas
+FROM s GROUP BY customer_id, nr
+"""

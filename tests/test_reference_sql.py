@@ -15,7 +15,7 @@ import pytest
 
 from comparing import compare_with_sql, duckdb_connection
 
-MODULES = ["loyalty", "orders", "couriers", "pricing", "ingredients", "reports", "quality", "cleaning", "payroll"]
+MODULES = ["loyalty", "orders", "couriers", "pricing", "ingredients", "reports", "quality", "cleaning", "payroll", "fleet", "feedback", "sales", "members"]
 
 
 def _cases():
