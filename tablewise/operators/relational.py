@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import id_pieces
-
-# Rows numbered by one window, on average.
-NUMBERED_TOGETHER = 20_000
+from tablewise.sources.store import cut_lineage
 
 
 def join_null_safe(
@@ -61,33 +59,38 @@ def top_one(df: DataFrame, score: str, tie_break: Sequence[str]) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
+def in_sorted_parts(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows with the part they fall into and their place in it, both from 0, in ascending ``order`` (NULLs first).
+
+    Spark takes the borders of the parts from a sample of all ``order`` columns, so
+    neither an outlying value nor one that most rows share fills a single part.  The
+    rows are written down once: whoever reads them later sees the same parts.
+    """
+    placed = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    # The upper bits of this number are the task that sorted the row, the lower 33 its place there.
+    placed = cut_lineage(placed.withColumn("__id", F.monotonically_increasing_id()))
+    return placed.withColumns(
+        {"__part": F.shiftright("__id", 33), "__place": F.col("__id").bitwiseAND((1 << 33) - 1)}
+    ).drop("__id")
+
+
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "record_id") -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order`` (NULLs first).
 
-    The first column of ``order`` is a whole number.  Its range is cut into
-    equal steps of about ``NUMBERED_TOGETHER`` rows; rows are numbered inside
-    their step and moved on by the rows of all earlier steps.  Steps depend on
-    the rows alone, so the numbers are the same however Spark plans the job.
-    Identical rows take consecutive numbers.
+    A row's number is its place in its sorted part, moved on by the rows of all
+    earlier parts.  Identical rows take consecutive numbers.
     """
-    first = F.col(order[0])
-    n, low, high = df.agg(F.count("*"), F.min(first), F.max(first)).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * NUMBERED_TOGETHER // max(1, n))
-    # NULLs come before the first step.
-    step = F.coalesce(F.expr(f"(`{order[0]}` - {low or 0}L) div {width}L"), F.lit(-1).cast("long"))
-    stepped = df.withColumn("__step", step)
-    before = Window.orderBy("__of_step").rowsBetween(Window.unboundedPreceding, -1)
+    placed = in_sorted_parts(df, order)
+    before = Window.orderBy("__of_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        stepped.groupBy(F.col("__step").alias("__of_step"))
+        placed.groupBy(F.col("__part").alias("__of_part"))
         .agg(F.count("*").alias("__n"))
-        .select("__of_step", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+        .select("__of_part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     )
-    inside = Window.partitionBy("__step").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return (
-        stepped.withColumn("__local", F.row_number().over(inside))
-        .join(offsets, F.col("__step") == F.col("__of_step"))
-        .withColumn(name, F.col("__offset") + F.col("__local"))
-        .drop("__step", "__of_step", "__local", "__offset")
+        placed.join(F.broadcast(offsets), F.col("__part") == F.col("__of_part"))  # one row a task
+        .withColumn(name, F.col("__offset") + F.col("__place") + 1)
+        .drop("__part", "__of_part", "__place", "__offset")
     )
 
 

@@ -119,37 +119,21 @@ def composed_item_labels(
 ) -> DataFrame:
     """A label for every named pizza row: name, excluded and extra topping names.
 
-    Known ids are looked up per row; each list's names appear once each in
-    ascending id order, after ' - Exclude ' and ' - Extra '.
+    Each list's known names appear once in ascending id order, after ' - Exclude '
+    and ' - Extra '.  Names are looked up inside the row, in the whole topping
+    catalogue as one map.
     """
-    items = number_rows(clean_order_lists(customer_orders), ITEM_COLUMNS, "record_id")
-    named = items.join(pizza_names, "pizza_id").select(
-        "record_id",
-        "order_id",
-        "pizza_name",
-        F.concat(
-            F.transform(F.coalesce(parse_ids("exclusions"), F.array()), lambda i: F.struct(F.lit(0).alias("k"), i.alias("id"))),
-            F.transform(F.coalesce(parse_ids("extras"), F.array()), lambda i: F.struct(F.lit(1).alias("k"), i.alias("id"))),
-        ).alias("ids"),
-    )
-    exploded = named.select("record_id", "order_id", "pizza_name", F.explode_outer("ids").alias("e"))
-    looked_up = exploded.join(
-        pizza_toppings, F.col("e.id") == F.col("topping_id"), "left"
-    )
-    known = F.when(
-        F.col("topping_name").isNotNull(),
-        F.struct(F.col("e.k").alias("k"), F.col("e.id").alias("id"), F.col("topping_name").alias("name")),
-    )
-    grouped = looked_up.groupBy("record_id", "order_id", "pizza_name").agg(
-        F.array_sort(F.collect_set(known)).alias("t")
-    )
+    named = number_rows(clean_order_lists(customer_orders), ITEM_COLUMNS, "record_id").join(pizza_names, "pizza_id")
+    known = pizza_toppings.where("topping_name is not null").select("topping_id", "topping_name")
+    catalogue = known.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name"))).alias("names"))
 
-    def part(kind: int, prefix: str):
-        names = F.transform(F.filter("t", lambda x: x["k"] == kind), lambda x: x["name"])
+    def part(listed: str, prefix: str):
+        ids = F.array_sort(F.array_distinct(F.coalesce(parse_ids(listed), F.array().cast("array<int>"))))
+        names = F.array_compact(F.transform(ids, lambda i: F.try_element_at("names", i)))
         return F.when(F.size(names) > 0, F.concat(F.lit(prefix), F.array_join(names, ", "))).otherwise("")
 
-    label = F.concat(F.col("pizza_name"), part(0, " - Exclude "), part(1, " - Extra "))
-    return grouped.select("record_id", "order_id", "pizza_name", label.alias("order_item"))
+    label = F.concat("pizza_name", part("exclusions", " - Exclude "), part("extras", " - Extra "))
+    return named.crossJoin(F.broadcast(catalogue)).select("record_id", "order_id", "pizza_name", label.alias("order_item"))
 
 
 def ingredient_usage(

@@ -209,20 +209,30 @@ def daily_delivery_kpis(customer_orders: DataFrame, runner_orders: DataFrame) ->
 
 
 def customer_delivery_summary(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """One row per delivery customer: orders, pizzas, outcomes, revenue and span."""
-    rows = customer_orders.where(F.col("customer_id").isNotNull()).join(
-        order_status(runner_orders), "order_id", "left"
+    """One row per delivery customer: orders, pizzas, outcomes, revenue and span.
+
+    Pizza rows are first added up by order, so that orders can be counted as rows.
+    """
+    per_order = (
+        customer_orders.where(F.col("customer_id").isNotNull())
+        .groupBy("order_id", "customer_id")
+        .agg(
+            F.count("*").alias("pizzas"),
+            F.sum(revenue_base()).alias("revenue"),
+            F.min("order_time").alias("first_time"),
+            F.max("order_time").alias("last_time"),
+        )
+        .join(order_status(runner_orders), "order_id", "left")
     )
     delivered = F.coalesce(F.col("delivered"), F.lit(False))
-    cancelled = F.col("delivered").isNotNull() & ~F.col("delivered")
-    return rows.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("pizzas"),
-        F.count_distinct(F.when(delivered, F.col("order_id"))).alias("delivered_orders"),
-        F.count_distinct(F.when(cancelled, F.col("order_id"))).alias("cancelled_orders"),
-        F.sum(F.when(delivered, revenue_base()).otherwise(0)).cast("long").alias("revenue"),
-        F.min("order_time").alias("first_order"),
-        F.max("order_time").alias("last_order"),
+    return per_order.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("pizzas").alias("pizzas"),
+        F.count_if(delivered).alias("delivered_orders"),
+        F.count_if(~F.col("delivered")).alias("cancelled_orders"),
+        F.sum(F.when(delivered, F.col("revenue")).otherwise(0)).cast("long").alias("revenue"),
+        F.min("first_time").alias("first_order"),
+        F.max("last_time").alias("last_order"),
     )
 
 

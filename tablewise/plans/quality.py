@@ -1,12 +1,8 @@
-"""Data-quality checks: quarantine tables and a profile of missing spellings.
-
-List checks depend only on the list text, so they run once per distinct
-text and are joined back, instead of exploding every pizza row.
-"""
+"""Data-quality checks: quarantine tables and a profile of missing spellings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import (
@@ -22,44 +18,29 @@ from tablewise.sources.readers import Tables
 from tablewise.sources.store import store_table
 
 
-def _bad_lists(customer_orders: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
-    """Per distinct list text: whether some piece is neither blank nor a known topping id."""
-    texts = (
-        customer_orders.select(F.col("exclusions").alias("text"))
-        .unionByName(customer_orders.select(F.col("extras").alias("text")))
-        .where(~is_missing("text"))
-        .distinct()
-    )
-    pieces = texts.select("text", F.explode(id_pieces("text")).alias("piece")).where(F.col("piece") != "")
-    known = pizza_toppings.select(F.col("topping_id").alias("__id"), F.lit(True).alias("__known"))
-    looked_up = pieces.join(
-        known,
-        F.col("piece").rlike(DIGITS) & (F.col("piece").try_cast("int") == F.col("__id")),
-        "left",
-    )
-    return looked_up.groupBy("text").agg(F.max(F.col("__known").isNull()).alias("bad"))
+def _is_bad_list(c: str, known: str) -> Column:
+    """Whether some piece of a list is neither blank nor one of the ids in array ``known``."""
+    listed = lambda p: F.coalesce(p.rlike(DIGITS) & F.array_contains(known, p.try_cast("int")), F.lit(False))
+    return ~is_missing(c) & F.exists(id_pieces(c), lambda p: (p != "") & ~listed(p))
 
 
 def validate_order_items(
     customer_orders: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
-    """Pizza rows failing a check, with the first failed check as ``reason``."""
-    bad = _bad_lists(customer_orders, pizza_toppings)
-    bad_x = bad.select(F.col("text").alias("__x"), F.col("bad").alias("__bad_x"))
-    bad_e = bad.select(F.col("text").alias("__e"), F.col("bad").alias("__bad_e"))
+    """Pizza rows failing a check, with the first failed check as ``reason``.
+
+    Every check runs inside the row; the topping catalogue comes along as one array of ids.
+    """
     named = pizza_names.select(F.col("pizza_id").alias("__pid"), F.lit(True).alias("__named"))
-    rows = (
-        customer_orders.join(named, F.col("pizza_id") == F.col("__pid"), "left")
-        .join(bad_x, F.col("exclusions") == F.col("__x"), "left")
-        .join(bad_e, F.col("extras") == F.col("__e"), "left")
-    )
+    catalogue = pizza_toppings.agg(F.collect_set("topping_id").alias("__ids"))
+    rows = customer_orders.join(named, F.col("pizza_id") == F.col("__pid"), "left").crossJoin(F.broadcast(catalogue))
     reason = (
         F.when(F.col("customer_id").isNull(), "null_customer")
         .when(F.col("pizza_id").isNull(), "null_pizza")
         .when(F.col("__named").isNull(), "unknown_pizza")
         .when(F.col("order_time").isNull(), "null_order_time")
-        .when(F.coalesce("__bad_x", F.lit(False)), "bad_exclusions")
-        .when(F.coalesce("__bad_e", F.lit(False)), "bad_extras")
+        .when(_is_bad_list("exclusions", "__ids"), "bad_exclusions")
+        .when(_is_bad_list("extras", "__ids"), "bad_extras")
     )
     return rows.select(
         "order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time", reason.alias("reason")
