@@ -7,6 +7,8 @@ broadcasts on its own when their measured size allows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,34 +138,40 @@ def composed_item_labels(
     return named.crossJoin(F.broadcast(catalogue)).select("record_id", "order_id", "pizza_name", label.alias("order_item"))
 
 
-def ingredient_usage(
-    customer_orders: DataFrame,
-    runner_orders: DataFrame,
-    pizza_recipes: DataFrame,
-    pizza_toppings: DataFrame,
-) -> DataFrame:
-    """How often each topping went into delivered pizzas: recipe less exclusions plus extras.
+def topping_uses(items: DataFrame, pizza_recipes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Portions ``n`` of each topping in pizza rows that count ``runs`` times each, per value of ``by``.
 
-    Delivered pizzas are first counted per (type, exclusion set), so the
-    recipe expansion runs over distinct combinations rather than pizza rows.
+    A pizza takes its type's standard toppings without the excluded ones, and every
+    listed extra.  Pizzas are first counted per type and exclusion set, so that recipes
+    are spread over distinct combinations rather than pizza rows.
     """
-    items = delivered_items(customer_orders, runner_orders)
     excluded = items.groupBy(
-        "pizza_id", F.array_sort(F.array_distinct(F.coalesce(parse_ids("exclusions"), F.array()))).alias("ex")
+        *by, "pizza_id", F.array_sort(F.array_distinct(F.coalesce(parse_ids("exclusions"), F.array()))).alias("ex")
     ).agg(F.sum("runs").alias("n"))
     recipe = normalize_recipes(pizza_recipes).distinct().withColumnRenamed("standard_toppings", "topping_id")
     standard = (
         excluded.join(recipe, "pizza_id")
         .where(~F.array_contains("ex", F.col("topping_id")))
-        .groupBy("topping_id")
+        .groupBy(*by, "topping_id")
         .agg(F.sum("n").alias("n"))
     )
-    extra = explode_id_list(items.select("extras", "runs"), "extras").groupBy("topping_id").agg(
+    extra = explode_id_list(items.select(*by, "extras", "runs"), "extras").groupBy(*by, "topping_id").agg(
         F.sum("runs").alias("n")
     )
-    totals = standard.unionByName(extra).groupBy("topping_id").agg(F.sum("n").cast("long").alias("times_used"))
+    return standard.unionByName(extra).groupBy(*by, "topping_id").agg(F.sum("n").cast("long").alias("n"))
+
+
+def ingredient_usage(
+    customer_orders: DataFrame,
+    runner_orders: DataFrame,
+    pizza_recipes: DataFrame,
+    pizza_toppings: DataFrame,
+) -> DataFrame:
+    """How often each topping went into delivered pizzas: recipe less exclusions plus extras."""
+    totals = topping_uses(delivered_items(customer_orders, runner_orders), pizza_recipes)
     return (
-        totals.join(pizza_toppings, "topping_id")
+        totals.withColumnRenamed("n", "times_used")
+        .join(pizza_toppings, "topping_id")
         .where(F.col("times_used") > 0)
         .select("topping_id", "topping_name", "times_used")
     )

@@ -305,6 +305,13 @@ def orders_per_customer(customer_orders: DataFrame) -> DataFrame:
     )
 
 
+def order_times(customer_orders: DataFrame) -> DataFrame:
+    """Each distinct (customer, order) with the first time known of the order, whoever's row has it."""
+    pairs = customer_orders.groupBy("order_id", "customer_id").agg(F.min("order_time").alias("t"))
+    first = F.min("t").over(Window.partitionBy("order_id")).alias("order_time")
+    return pairs.select("customer_id", "order_id", first).where("customer_id is not null and order_time is not null")
+
+
 def timed_orders(customer_orders: DataFrame) -> DataFrame:
     """One row per (customer, order): the order's first time, whoever's row has it, and the customer's pizza rows.
 
