@@ -9,9 +9,9 @@ word still allow a match.  Two bitmaps of each set then bound how much two lines
 differ, and the lines that pass are compared word by word.
 
 Of equal sets only the first takes part in the join.  Each line is first tried
-against the earliest one that it meets on each word; what that settles is not
-paired any further, so a large group of near-copies costs comparisons in
-proportion to its size.
+against the earliest of those that it meets on each word, in one of ``SHARES``
+random shares of them; what that settles is not paired any further, so a large group
+of near-copies costs comparisons in proportion to its size, and no task takes them all.
 
 Defined cases: blank lines stay and match nothing; a null text has no lines;
 null ids come after all others; rows with equal id and text are one document and
@@ -20,14 +20,16 @@ get the same result; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import doc_order, doc_sig, let, remove_staged, staged, staged_at, words_of
+from tablewise.llm.common import WHITE, doc_order, doc_sig, let, remove_staged, staged, staged_at, words_of
 
 SIMILARITY = 0.8
 #: Words are ordered by how often their share of so many groups occurs (a power of two).
 WORD_GROUPS = 1 << 17
+#: Parts that the lines of one word are dealt into when they are first compared.
+SHARES = 16
 #: Added to ``at`` in the posts of settled lines: past any size, so they match nothing earlier any more.
 SETTLED = 1 << 30
 
@@ -41,12 +43,21 @@ def _group(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(F.lit(WORD_GROUPS - 1).cast("long")).cast("int")
 
 
+def _split_words(text: Column) -> Column:
+    """The words of a text without line breaks, with empty ones between.
+
+    Nearly all texts have no other white space than blanks, for which no pattern is needed.
+    """
+    return F.when(text.rlike(r"[\t\x0B\f\r]"), F.split(text, WHITE)).otherwise(F.split(text, " "))
+
+
 def word_rarity(docs: DataFrame) -> Column:
     """An array with, for each group of words, a level that rises with its count over all documents.
 
     The array has ``WORD_GROUPS`` entries whatever the corpus, so it fits into the plan.
     """
-    words = docs.select(F.explode(words_of(docs["text"])).alias("word"))
+    text = F.replace(docs["text"], F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode(_split_words(text)).alias("word")).where("word <> ''")
     counts = words.groupBy(_group(F.xxhash64("word")).alias("g")).count()
     levels = [0] * WORD_GROUPS
     for g, level in counts.select("g", F.round(5 * F.log2("count")).cast("int")).collect():
@@ -62,20 +73,18 @@ def _first_words(size: Column, similarity: float) -> Column:
 def _line_features(line: Column, rarity: Column, similarity: float) -> Column:
     """Hash, size and bitmaps of a line's word set, and its rarest words."""
 
-    def ranked(word: Column) -> Column:
+    def ranked(h: Column) -> Column:
         """A word's number: first its level of rarity, then 48 bits of its hash."""
-        return let(
-            F.xxhash64(word),
-            lambda h: F.shiftleft(F.get(rarity, _group(h)).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(h, 16)),
-        )
+        return F.shiftleft(F.get(rarity, _group(h)).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(h, 16))
 
     def bitmap(words: Column, half: int) -> Column:
         """The parity of the words that fall on each of 64 bits, for one half of all words."""
-        bit = lambda w: F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftright(w, 32).bitwiseAND(F.lit(63)).cast("int")
-        )
-        mine = F.filter(words, lambda w: F.shiftright(w, 38).bitwiseAND(F.lit(1)) == half)
-        return F.aggregate(mine, F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(bit(w)))
+        # The place of a word's bit among 128; those of the other half add nothing.
+        place = lambda w: F.shiftright(w, 32).bitwiseAND(F.lit(127)).cast("int")
+        bit = lambda w: F.when(
+            F.shiftright(w, 38).bitwiseAND(F.lit(1)) == half, F.call_function("shiftleft", F.lit(1).cast("long"), place(w))
+        ).otherwise(F.lit(0).cast("long"))
+        return F.aggregate(words, F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(bit(w)))
 
     def features(words: Column) -> Column:
         first = F.slice(words, F.lit(1), _first_words(F.size(words), similarity))
@@ -87,7 +96,9 @@ def _line_features(line: Column, rarity: Column, similarity: float) -> Column:
             F.transform(first, lambda w: w.bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("words"),
         )
 
-    return let(F.sort_array(F.transform(F.array_distinct(words_of(line)), ranked)), features)
+    hashes = F.transform(_split_words(line), lambda w: F.xxhash64(w))
+    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return let(F.sort_array(F.transform(distinct, ranked)), features)
 
 
 def _least_shared(size: Column, other: Column, similarity: float) -> Column:
@@ -115,15 +126,9 @@ def _posts(heads: DataFrame, shift: Column | int = 0) -> DataFrame:
     )
 
 
-def _meetings(posts: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
-    """Places of lines and of earlier ones that they may match."""
-    return (
-        posts.alias("this")
-        .join(earlier.alias("x"), F.col("this.word") == F.col("x.word"))
-        .where(_may_match(similarity))
-        .select(*[f"this.{c}" for c in PLACE], *[F.col(f"x.{c}").alias(f"x_{c}") for c in PLACE])
-        .distinct()
-    )
+def _places(met: DataFrame) -> DataFrame:
+    """The distinct pairs of places of ``this`` lines and the ``x`` ones they met."""
+    return met.select(*[F.col(f"this.{c}") for c in PLACE], *[F.col(f"x.{c}").alias(f"x_{c}") for c in PLACE]).distinct()
 
 
 def _matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -171,12 +176,19 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     posts = _posts(heads)
     fields = [c for c in posts.columns if c != "word"]
-    earliest = posts.groupBy("word").agg(F.min(F.struct(*fields)).alias("post")).select("word", "post.*")
-    settled = staged(_matched(_meetings(posts, earliest, similarity), docs, similarity))
+    one_share = Window.partitionBy("word", "share").orderBy(*PLACE)
+    # Column by column, so that the rows are shuffled as they are.
+    met = posts.withColumn("share", F.pmod("doc_sig", F.lit(SHARES))).select(
+        *fields, *[F.first(c).over(one_share).alias(f"x_{c}") for c in fields]
+    )
+    met = met.select(F.struct(*fields).alias("this"), F.struct(*[F.col(f"x_{c}").alias(c) for c in fields]).alias("x"))
+    first_met = met.where(_may_match(similarity))
+    settled = staged(_matched(_places(first_met), docs, similarity))
     # Both sides of this join are the same rows, which Spark then shuffles only once.
     marked = heads.join(settled.withColumn("settled", F.lit(SETTLED)), PLACE, "left")
     posts = _posts(marked, F.coalesce("settled", F.lit(0)))
-    matched = staged(_matched(_meetings(posts, posts, similarity), docs, similarity))
+    met = posts.alias("this").join(posts.alias("x"), F.col("this.word") == F.col("x.word")).where(_may_match(similarity))
+    matched = staged(_matched(_places(met), docs, similarity))
     remove_staged(spark, heads_path)
     return (
         copies.unionAll(settled)

@@ -187,11 +187,12 @@ def one_of_each_group(
     found = staged(found.select(doc_order(found), "doc_sig", "fp"))
     _, keys = _labelled(found, F.struct("doc_order", "doc_sig"), distance)
     kept = keys.select(F.col("label.doc_order").alias("kept_order"), F.col("label.doc_sig").alias("kept_sig"))
-    # Copies of a row have one key; most of them go before the shuffle.
-    rows = docs.select("*", doc_order(docs).alias("_order"), doc_sig(docs).alias("_sig")).dropDuplicates(["_order", "_sig"])
+    # Copies of a row have one key; most of them go before the shuffle.  Its own columns stay inside ``doc``.
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    rows = docs.select(row, doc_order(docs), doc_sig(docs)).dropDuplicates(["doc_order", "doc_sig"])
     return rows.join(
-        kept, (F.col("_order") == F.col("kept_order")) & (F.col("_sig") == F.col("kept_sig")), "left_semi"
-    ).drop("_order", "_sig")
+        kept, (F.col("doc_order") == F.col("kept_order")) & (F.col("doc_sig") == F.col("kept_sig")), "left_semi"
+    ).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, source: str) -> DataFrame:
