@@ -9,9 +9,9 @@ word still allow a match.  Two bitmaps of each set then bound how much two lines
 differ, and the lines that pass are compared word by word.
 
 Of equal sets only the first takes part in the join.  Each line is first tried
-against the earliest of those that it meets on each word, in one of ``SHARES``
-random shares of them; what that settles is not paired any further, so a large group
-of near-copies costs comparisons in proportion to its size, and no task takes them all.
+against the earliest one that it meets on each word; what that settles is not
+paired any further, so a large group of near-copies costs comparisons in
+proportion to its size.
 
 Defined cases: blank lines stay and match nothing; a null text has no lines;
 null ids come after all others; rows with equal id and text are one document and
@@ -28,8 +28,6 @@ from tablewise.llm.common import WHITE, doc_order, doc_sig, let, remove_staged,
 SIMILARITY = 0.8
 #: Words are ordered by how often their share of so many groups occurs (a power of two).
 WORD_GROUPS = 1 << 17
-#: Parts that the lines of one word are dealt into when they are first compared.
-SHARES = 16
 #: Added to ``at`` in the posts of settled lines: past any size, so they match nothing earlier any more.
 SETTLED = 1 << 30
 
@@ -176,11 +174,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     posts = _posts(heads)
     fields = [c for c in posts.columns if c != "word"]
-    one_share = Window.partitionBy("word", "share").orderBy(*PLACE)
-    # Column by column, so that the rows are shuffled as they are.
-    met = posts.withColumn("share", F.pmod("doc_sig", F.lit(SHARES))).select(
-        *fields, *[F.first(c).over(one_share).alias(f"x_{c}") for c in fields]
-    )
+    # The lines of a word pass through as a stream.  Taken column by column, rows are shuffled as they are.
+    of_word = Window.partitionBy("word").orderBy(*PLACE)
+    met = posts.select(*fields, *[F.first(c).over(of_word).alias(f"x_{c}") for c in fields])
     met = met.select(F.struct(*fields).alias("this"), F.struct(*[F.col(f"x_{c}").alias(c) for c in fields]).alias("x"))
     first_met = met.where(_may_match(similarity))
     settled = staged(_matched(_places(first_met), docs, similarity))

@@ -84,3 +84,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id as a", "id + 1 as b").unionAll(spark.sql("select 900L, 901L"))
     got = {r.node: r.root for r in components(links).collect()}
     assert got == {i: 0 for i in range(201)} | {900: 900, 901: 900}
+
+
+def test_columns_named_like_internal_ones_stay(make_docs):
+    names = ["_order", "_sig", "doc_order", "doc_sig", "kept_order", "kept_sig", "fp", "root", "label", "doc"]
+    docs = make_docs([(2, "one two three"), (1, "One two three"), (3, None)]).selectExpr("*", *[f"doc_id as {n}" for n in names])
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r[n] for n in ["doc_id", *names]) for r in kept.collect()) == [(k,) * 11 for k in (1, 3)]
