@@ -14,13 +14,13 @@ the cells; every vector is indexed.  Equal vectors are searched once and share
 their score, so a vector that a large part of the rows hold costs no more.
 
 Defined cases: vectors that are null, zero, or hold a null or non-finite
-component take no part, nor do those whose length is not the first one's;
-repeated ids count as one candidate for each of their vectors; ties go to the
+component take no part; vectors of different lengths are searched apart; repeated ids count as one candidate for each of their vectors; ties go to the
 smaller id; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -40,6 +40,9 @@ FIT_ROWS = 50_000
 FIRST_CELLS = 4
 #: Queries compared with a cell by one task.
 QUERY_BLOCK = 20_000
+#: Queries, and pairs scored again, that a task holds at once.
+QUERIES_AT_ONCE = 1_024
+PAIRS_AT_ONCE = 1 << 17
 SEED = 7
 
 FOUND = "query_id long, ids array<long>, score double"
@@ -117,19 +120,27 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
 def _best(cell: pa.Table, asked: pa.Table, keep: int) -> pa.Table:
     """For each query sent to a cell, its ``keep`` best vectors that reach the query's bound."""
     rows, queries = _matrix(cell["vector"]), _matrix(asked["query"])
-    out_query, out_row, out_score = [], [], []
-    if len(rows) and len(queries):
+    least_id = np.array([ids[0].as_py() for ids in cell["ids"]], np.int64)
+    none = np.empty(0, np.int64)
+    found = [(none, none, none.astype(float))]
+    if len(rows):
         n = min(keep, len(rows))
-        for at in range(0, len(queries), 1024):
-            part = queries[at : at + 1024]
-            top = np.argpartition(-(part @ rows.T), n - 1, axis=1)[:, :n]
-            out_row.append(top.ravel())
-            out_query.append(np.repeat(np.arange(at, at + len(part)), n))
+        for at in range(0, len(queries), QUERIES_AT_ONCE):
+            part = queries[at : at + QUERIES_AT_ONCE]
+            products = part @ rows.T
+            last = np.partition(products, len(rows) - n, axis=1)[:, len(rows) - n]
+            # A matrix product rounds in its own way, so all that may reach the last place are scored again.
+            slack = 1e-12 * np.linalg.norm(part, axis=1) * np.linalg.norm(rows, axis=1).max()
+            query, row = np.nonzero(products >= (last - slack)[:, None])
             # Summed row by row, so that a pair scores the same wherever it meets.
-            out_score += [(rows[t] * q).sum(axis=1) for t, q in zip(top, part)]
-    none = np.empty(0, np.int64)
-    query, row = np.concatenate([none, *out_query]), np.concatenate([none, *out_row])
-    score = np.concatenate([none.astype(float), *out_score])
+            steps = range(0, len(query), PAIRS_AT_ONCE)
+            pairs = [(query[k : k + PAIRS_AT_ONCE], row[k : k + PAIRS_AT_ONCE]) for k in steps]
+            score = np.concatenate([(rows[r] * part[q]).sum(axis=1) for q, r in pairs])
+            order = np.lexsort([least_id[row], -score, query])
+            starts = np.searchsorted(query[order], np.arange(len(part)))
+            kept = order[np.arange(len(order)) - starts[query[order]] < n]
+            found.append((query[kept] + at, row[kept], score[kept]))
+    query, row, score = (np.concatenate(c) for c in zip(*found))
     better = score >= asked["bound"].to_numpy()[query]
     return pa.table(
         {
@@ -148,9 +159,14 @@ def nearest(
     vector_column: str = "embedding",
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of each query's nearest found; a query is no candidate of its own."""
-    usable = _usable(vectors, id_column, vector_column)
-    first = usable.select(F.size("vector").alias("n")).first()
-    size = first["n"] if first else 1
+    usable, queries = (_usable(table, id_column, vector_column) for table in (vectors, queries))
+    sizes = [r[0] for r in usable.select(F.size("vector")).distinct().collect()]
+    parts = [_nearest_of_size(usable, queries, neighbours, size) for size in sorted(sizes) or [1]]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _nearest_of_size(usable: DataFrame, queries: DataFrame, neighbours: int, size: int) -> DataFrame:
+    """As ``nearest``, among vectors of one length."""
     usable = usable.where(F.size("vector") == size)
     # Of equal vectors, no query needs more than the smallest ids; the limit applies before the shuffle.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -173,8 +189,7 @@ def nearest(
 
     cells = staged(distinct.mapInArrow(with_cell, "vector array<double>, ids array<long>, cell long"))
     asked = staged(
-        _usable(queries, id_column, vector_column)
-        .where(F.size("vector") == size)
+        queries.where(F.size("vector") == size)
         .select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
         .dropDuplicates(["query_id"])
     )

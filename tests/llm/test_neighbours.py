@@ -43,3 +43,12 @@ def test_odd_vectors(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
     few = table.where("vec_id in (0, 300, 302)")
     assert found(neighbours.nearest(few, few)).keys() == {0, 300, 302}
+
+
+def test_ties_go_to_the_smaller_ids_and_lengths_stay_apart(spark):
+    # Different vectors that all score 1 against the query, in an order that is not that of their ids.
+    tied = [(k * 37 % 101, [1.0, float(k), -float(k)]) for k in range(1, 101)]
+    rows = [*tied, (200, [1.0, 0.0, 0.0]), (300, [2.0, 1.0]), (301, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    got = neighbours.nearest(table, table.where("vec_id in (200, 300)")).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [*((200, k, 1.0) for k in range(1, 21)), (300, 301, 3.0)]
