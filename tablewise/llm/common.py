@@ -65,6 +65,22 @@ def staged_at(df: DataFrame) -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def staged_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """As ``staged``, with the rows dealt out by ``keys``: joins on them then leave these rows where they are."""
+    spark, name = df.sparkSession, f"staged_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(parts, *keys).write.bucketBy(parts, *keys)
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        dealt.option("path", f"{checkpoint_dir(spark)}/{name}").saveAsTable(name)
+    finally:
+        spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name; the files lie outside the warehouse and stay
+    return table
+
+
 def remove_staged(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``staged_at`` made in this run."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

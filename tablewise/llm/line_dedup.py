@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import WHITE, doc_order, doc_sig, let, remove_staged, staged, staged_at, words_of
+from tablewise.llm.common import WHITE, doc_order, doc_sig, let, remove_staged, staged, staged_at, staged_by, words_of
 
 SIMILARITY = 0.8
 #: Words are ordered by how often their share of so many groups occurs (a power of two).
@@ -129,8 +129,8 @@ def _places(met: DataFrame) -> DataFrame:
     return met.select(*[F.col(f"this.{c}") for c in PLACE], *[F.col(f"x.{c}").alias(f"x_{c}") for c in PLACE]).distinct()
 
 
-def _matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The places of the later lines of the pairs that match word by word."""
+def _matched(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The places of the later lines of the pairs that match word by word; ``texts`` has each document's key and text."""
     pairs = staged(pairs)
     both = F.array(F.struct(*PLACE), F.struct(*[F.col(x).alias(c) for x, c in zip(X_PLACE, PLACE)]))
     needed = (
@@ -138,7 +138,7 @@ def _matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
         .groupBy(F.col("doc_order").alias("of_order"), F.col("doc_sig").alias("of_sig"))
         .agg(F.collect_set("pos").alias("positions"))
     )
-    texts = docs.select(doc_order(docs), doc_sig(docs), "text").join(
+    texts = texts.join(
         needed, (F.col("doc_order") == F.col("of_order")) & (F.col("doc_sig") == F.col("of_sig"))
     )
     picked = let(
@@ -157,11 +157,15 @@ def _matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(lines, PLACE).join(earlier, X_PLACE).where(alike).select(*PLACE).distinct()
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_order, doc_sig, gone``: positions, from 0, of the lines to remove."""
+def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_order, doc_sig, gone``: positions, from 0, of the lines to remove.
+
+    ``keyed`` has the key of each document beside the document itself, as ``doc``.
+    """
+    docs = keyed.select("doc_order", "doc_sig", F.col("doc.text").alias("text"))
     spark, rarity = docs.sparkSession, word_rarity(docs)
     lines, lines_path = staged_at(
-        docs.select(doc_order(docs), doc_sig(docs), F.posexplode(F.split(docs["text"], "\n")).alias("pos", "line"))
+        docs.select("doc_order", "doc_sig", F.posexplode(F.split(docs["text"], "\n")).alias("pos", "line"))
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .select(*PLACE, _line_features(F.col("line"), rarity, similarity).alias("f"))
         .select(*PLACE, "f.*")
@@ -196,13 +200,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` with the lines left in ``text``, and ``n_lines`` and ``n_removed`` beside them."""
-    gone = staged(repeated_lines(docs, similarity)).select(
-        F.struct("doc_order", "doc_sig").alias("gone_key"), "gone"
-    )
+    # Three steps join documents on their key, so they are dealt out by it once.
     row = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
-    joined = docs.select(row, F.struct(doc_order(docs), doc_sig(docs)).alias("key")).join(
-        gone, F.col("key") == F.col("gone_key"), "left"
-    )
+    keyed = staged_by(docs.select(row, doc_order(docs), doc_sig(docs)), ["doc_order", "doc_sig"])
+    gone = staged(repeated_lines(keyed, similarity))
+    joined = keyed.join(gone, ["doc_order", "doc_sig"], "left")
     none = F.array().cast("array<int>")
 
     def left(lines: Column) -> Column:
