@@ -180,8 +180,7 @@ def _repeats(rows: pa.Table, window: int) -> pa.Table:
 
 def repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """Spans of windows that start anywhere else too, by document key."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = windows.pack_runs(docs, byte_tokens, window, GROUP_BYTES, buckets)
+    packed = windows.pack_runs(docs, byte_tokens, window, GROUP_BYTES)
     return packed.groupBy("bucket").applyInArrow(lambda t: _repeats(t, window), windows.SPANS)
 
 

@@ -88,8 +88,7 @@ def _later_windows(rows: pa.Table, window: int) -> pa.Table:
 
 def later_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Spans of windows that start earlier too, by document key."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = windows.pack_runs(docs, word_tokens, window, GROUP_WORDS, buckets)
+    packed = windows.pack_runs(docs, word_tokens, window, GROUP_WORDS)
     return packed.groupBy("bucket").applyInArrow(lambda t: _later_windows(t, window), windows.SPANS)
 
 

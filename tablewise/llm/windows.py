@@ -6,6 +6,12 @@ windows have equal minimisers.  Consecutive windows that share one make a *run*:
 they travel together, as one string, to the bucket the minimiser names.  A run
 met before in the same batch is not sent again.
 
+There are as many buckets as the texts fill, so each stays small however much
+there is.  Groups so common that they would fill a bucket alone are minimisers
+only of windows that hold no other: at the borders of a passage that much of the
+corpus shares, windows go by the varied text next to it, and inside it they are
+equal and sent once a batch.
+
 Runs of a batch that go to one bucket are concatenated and compressed; their
 fields lie beside them as packed ``RUN`` records.  Repeats that need no further
 look (see ``pack_runs``) travel as records without strings, spread over the
@@ -46,7 +52,16 @@ SPANS = "doc_order long, doc_sig long, start long, windows int"
 STRETCH = 1 << 20
 HELD_BYTES = 48 << 20
 POSITION_BITS = 21
+#: Bytes of text whose runs make up one bucket.
+BUCKET_BYTES = 64 << 20
+#: Bytes that a run takes on its way, about.
+RUN_BYTES = 256
+#: Common groups are looked for in one of so many documents; at most so many are set apart.
+#: Both only level the buckets: windows meet their equals with any choice of common groups.
+LOOKED_AT = 1_024
+MOST_COMMON = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
+NONE_COMMON = np.empty(0, np.uint64)
 
 
 @dataclass(frozen=True)
@@ -64,9 +79,8 @@ def keyed(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(doc_order(docs), doc_sig(docs), "text", *more)
 
 
-def runs_of(hashes: np.ndarray, window: int, group: int) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, minimiser and its place of each run; ``group`` is a power of two."""
-    n = len(hashes) - window + 1
+def group_hashes(hashes: np.ndarray, group: int) -> np.ndarray:
+    """A hash for each ``group`` consecutive tokens; ``group`` is a power of two."""
     grams, width = hashes, 1
     factor = MIX
     while width < group:
@@ -74,7 +88,20 @@ def runs_of(hashes: np.ndarray, window: int, group: int) -> tuple[np.ndarray, ..
         factor = np.uint64(int(factor) ** 2 % 2**64)
         width *= 2
     grams = (grams ^ grams >> np.uint64(31)) * MIX
-    grams ^= grams >> np.uint64(29)
+    return grams ^ grams >> np.uint64(29)
+
+
+def runs_of(hashes: np.ndarray, window: int, group: int, common: np.ndarray = NONE_COMMON) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, minimiser and its place of each run.
+
+    ``common`` has the sorted hashes, without their place bits, of groups to avoid as minimisers.
+    """
+    n = len(hashes) - window + 1
+    grams = group_hashes(hashes, group)
+    if len(common):
+        bare = grams >> np.uint64(POSITION_BITS)
+        avoid = common[np.minimum(np.searchsorted(common, bare), len(common) - 1)] == bare
+        grams = grams >> np.uint64(1) | avoid.astype(np.uint64) << np.uint64(63)
     # The place in the low bits makes the leftmost of equal groups the smallest.
     low = np.uint64((1 << POSITION_BITS) - 1)
     least = grams & ~low | np.arange(len(grams), dtype=np.uint64)
@@ -133,6 +160,7 @@ def packed_batches(
     window: int,
     group: int,
     buckets: int,
+    common: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
     """``PACKED`` rows of the runs of one task's texts."""
     found: dict[bytes, list] = {}
@@ -145,7 +173,8 @@ def packed_batches(
             text = tokens(texts[k].as_py() or b"")
             order, sig = int(orders[k]), int(sigs[k])
             for at in range(0, len(text.hashes) - window + 1, STRETCH):
-                first, windows, keys, grams = runs_of(text.hashes[at : at + STRETCH + window - 1], window, group)
+                stretch = text.hashes[at : at + STRETCH + window - 1]
+                first, windows, keys, grams = runs_of(stretch, window, group, common)
                 first += at
                 begin, end = text.first[first], text.last[first + windows + window - 2]
                 held += int((end - begin).sum())
@@ -166,16 +195,46 @@ def packed_batches(
     yield from _sent(found, again, buckets)
 
 
-def pack_runs(
-    docs: DataFrame, tokens: Callable[[bytes], Tokens], window: int, group: int, buckets: int
-) -> DataFrame:
-    """The runs of all texts as ``PACKED`` rows.
+def common_groups(
+    docs: DataFrame, tokens: Callable[[bytes], Tokens], group: int, often: int, looked_at: int
+) -> np.ndarray:
+    """Sorted hashes of the groups that occur more than ``often`` times, by what one in ``looked_at`` documents shows."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).cast(pa.binary()):
+                hashes = tokens(text.as_py() or b"").hashes
+                for at in range(0, len(hashes) - group + 1, STRETCH):
+                    grams = group_hashes(hashes[at : at + STRETCH + group - 1], group) >> np.uint64(POSITION_BITS)
+                    key, n = np.unique(grams, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(n)], ["key", "n"])
+
+    found = (
+        docs.select("text")
+        .sample(1 / looked_at, seed=1)
+        .mapInArrow(counted, "key long, n long")
+        .groupBy("key")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") * looked_at > often)
+        .orderBy(F.col("n").desc(), "key")
+        .limit(MOST_COMMON)
+    )
+    return np.sort(found.toArrow()["key"].to_numpy().astype(np.uint64))
+
+
+def pack_runs(docs: DataFrame, tokens: Callable[[bytes], Tokens], window: int, group: int) -> DataFrame:
+    """The runs of all texts as ``PACKED`` rows, dealt out by bucket.
 
     Of equal runs held together, the one of the smallest document key and start
     is sent, marked ``many``; the others become records without a string.
     """
-    return keyed(docs).mapInArrow(
-        lambda batches: packed_batches(batches, tokens, window, group, buckets), PACKED
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    common = common_groups(docs, tokens, group, BUCKET_BYTES // RUN_BYTES, LOOKED_AT)
+    return (
+        keyed(docs)
+        .mapInArrow(lambda batches: packed_batches(batches, tokens, window, group, buckets, common), PACKED)
+        .repartition(buckets, "bucket")
     )
 
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from tablewise.llm import byte_repeats
+from tablewise.llm import byte_repeats, windows
 
 
 def plain(docs, window=200):
@@ -63,3 +63,16 @@ def test_documents_without_id_keep_apart(make_docs):
     docs = make_docs([(1, shared), (None, f"{shared} 24883"), (None, "short 29518")])
     got = sorted((r.n_bytes, r.n_removed) for r in byte_repeats.without_repeats(docs).collect())
     assert got == [(11, 0), (len(shared), len(shared)), (len(shared) + 6, len(shared))]
+
+
+def test_common_groups_change_no_result(make_docs, monkeypatch):
+    rng = random.Random(6)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    notice = some(400)
+    texts = {i: some(150) + (notice if i % 3 else some(100)) + some(150) for i in range(300)}
+    monkeypatch.setattr(windows, "BUCKET_BYTES", 1 << 14)
+    monkeypatch.setattr(windows, "LOOKED_AT", 1)
+    docs = make_docs(list(texts.items())).repartition(4)
+    assert len(windows.common_groups(docs, byte_repeats.byte_tokens, 32, 64, 1)) >= 400 - 31
+    got = {r.doc_id: (*tuple(r)[1:4], bytes(r.kept)) for r in byte_repeats.without_repeats(docs).collect()}
+    assert got == plain(texts)

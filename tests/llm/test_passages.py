@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewise.llm import passages, windows
@@ -62,14 +63,41 @@ def test_documents_without_id_keep_apart(make_docs):
     assert got == [(2, "short 29518"), (60, shared), (61, "24883")]
 
 
-@pytest.mark.parametrize("window,group", [(20, 4), (50, 8)])
-def test_runs_cover_all_windows_and_equal_windows_share_a_minimiser(window, group):
+@pytest.mark.parametrize("window,group,avoided", [(20, 4, 0), (50, 8, 0), (20, 4, 40)])
+def test_runs_cover_all_windows_and_equal_windows_share_a_minimiser(window, group, avoided):
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 2**63, 9, np.uint64)[rng.integers(0, 9, 3000)]
     hashes = np.concatenate([hashes, hashes[100:400], hashes[:150]])
-    first, count, key, gram = windows.runs_of(hashes, window, group)
+    common = np.unique(windows.group_hashes(hashes, group) >> np.uint64(windows.POSITION_BITS))[:avoided]
+    first, count, key, gram = windows.runs_of(hashes, window, group, common)
     assert first[0] == 0 and (first[1:] == (first + count)[:-1]).all() and count.sum() == len(hashes) - window + 1
     assert (gram >= count - 1).all() and (gram <= window - group).all()
     by_content = {}
     for k, value in enumerate(np.repeat(key, count).tolist()):
         assert by_content.setdefault(hashes[k : k + window].tobytes(), value) == value
+
+
+def test_buckets_stay_level_beside_a_common_passage(make_docs, monkeypatch):
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    notice = words(60)
+    texts = {i: f"{words(30)} {notice} {words(30)}" if i % 3 else words(90) for i in range(4000)}
+    monkeypatch.setattr(windows, "BUCKET_BYTES", 1 << 16)
+    monkeypatch.setattr(windows, "LOOKED_AT", 4)
+
+    def largest_bucket(n):
+        """Bytes of the strings that meet in one bucket."""
+        docs = make_docs(list(texts.items())[:n]).repartition(4)
+        held = Counter()
+        for row in windows.pack_runs(docs, passages.word_tokens, 20, 4).toArrow().to_batches(max_chunksize=1):
+            held[row["bucket"][0].as_py()] += sum(map(len, windows.unpack_runs(pa.table(row))[1]))
+        return max(held.values())
+
+    small, large = largest_bucket(1000), largest_bucket(4000)
+    assert large < 1.5 * small
+    monkeypatch.setattr(windows, "MOST_COMMON", 0)
+    assert largest_bucket(4000) > 1.5 * large
+
+    monkeypatch.setattr(windows, "MOST_COMMON", 1000)
+    docs = make_docs(list(texts.items())).repartition(4)
+    assert {r.doc_id: tuple(r)[1:] for r in passages.without_later_passages(docs).collect()} == plain(texts)
