@@ -38,7 +38,7 @@ CELL_ROWS = 2_000
 FIT_ROWS = 50_000
 #: Cells each query verifies before the first test.
 FIRST_CELLS = 4
-#: Queries compared with a cell by one task.
+#: Queries compared with a cell by one task; a cell goes to as many tasks as the queries sent to it need.
 QUERY_BLOCK = 20_000
 #: Queries, and pairs scored again, that a task holds at once.
 QUERIES_AT_ONCE = 1_024
@@ -193,7 +193,6 @@ def _nearest_of_size(usable: DataFrame, queries: DataFrame, neighbours: int, siz
         .select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
         .dropDuplicates(["query_id"])
     )
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     limit = chi_square_quantile(DIRECTIONS, CONFIDENCE)
 
     def visits(batches, tested):
@@ -217,17 +216,21 @@ def _nearest_of_size(usable: DataFrame, queries: DataFrame, neighbours: int, siz
                     ["query_id", "query", "bound", "cell"],
                 )
 
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks).cast("long")).alias("block")
-    spread = cells.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
-
     def verified(bounded: DataFrame, tested: bool) -> DataFrame:
         sent = bounded.select("query_id", "query", "bound").mapInArrow(
             lambda batches: visits(batches, tested),
             "query_id long, query array<double>, bound double, cell long",
         )
+        blocks = staged(sent.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks")))
+        spread = cells.join(blocks, "cell").select(
+            "vector", "ids", "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+        )
+        dealt = sent.join(blocks, "cell").select(
+            "query_id", "query", "bound", "cell", F.pmod(F.xxhash64("query_id"), "blocks").alias("block")
+        )
         return staged(
             spread.groupBy("cell", "block")
-            .cogroup(sent.select("*", block).groupBy("cell", "block"))
+            .cogroup(dealt.groupBy("cell", "block"))
             .applyInArrow(lambda a, b: _best(a, b, neighbours + 1), FOUND)
         )
 

@@ -52,3 +52,26 @@ def test_ties_go_to_the_smaller_ids_and_lengths_stay_apart(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
     got = neighbours.nearest(table, table.where("vec_id in (200, 300)")).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id, r.score) for r in got] == [*((200, k, 1.0) for k in range(1, 21)), (300, 301, 3.0)]
+
+
+def test_the_index_is_searched_in_part_where_vectors_cluster(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((60, 32))
+    table = centres[rng.integers(0, 60, 6000)] + 0.05 * rng.standard_normal((6000, 32))
+    table /= np.linalg.norm(table, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(table)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    compared = spark.sparkContext.accumulator(0)
+    best = neighbours._best
+
+    def counted(cell, asked, keep):
+        compared.add(len(cell) * len(asked))
+        return best(cell, asked, keep)
+
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 50)
+    monkeypatch.setattr(neighbours, "_best", counted)
+    got, want = found(neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))), brute(rows, 20, 20)
+    hits = sum(len({i for i, _ in want[q]} & {i for i, _ in got[q]}) for q in want)
+    assert hits >= 0.9 * 20 * len(want)
+    assert 0 < compared.value < 0.5 * len(want) * 6000
