@@ -3,9 +3,9 @@
 Every text is addressed by its SHA-256.  The ledger holds one row per content
 and rule version with the places found; only pairs it lacks are scanned, each
 content once however many documents carry it, and findings are joined back to
-all documents.  Keep the ledger that ``update_ledger`` returns and pass it to
-the next run: unchanged contents are then not read by a pattern again, and a
-rule with a new version is the only one that runs.
+all documents.  ``scan`` keeps the ledger as a stored table that grows by what
+each run adds: unchanged contents are not read by a pattern again, and of the
+rules only those with a new version run.
 
 Defined cases: a null text is an empty one; repeated rows each get their
 findings; an empty table gives an empty result; only ``doc_id`` and ``text``
@@ -14,13 +14,16 @@ are read, so other columns never clash.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import let, staged
+from tablewise.llm.common import let
+from tablewise.sources.store import append_part, ledger_parts, read_ledger
 
+LEDGER = "scanned_contents"
 LEDGER_SCHEMA = "blob string, rule string, version int, places array<struct<start:int,end:int>>"
 
 
@@ -177,7 +180,19 @@ def secret_report(docs: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def secret_report_job(spark: SparkSession, source: str) -> DataFrame:
-    """Scan all documents of a source folder, starting a new ledger."""
+def scan(docs: DataFrame, source: str, store: str | None = None) -> DataFrame:
+    """Add to the stored ledger of ``source`` what it lacks for ``docs`` and return all of it.
+
+    Runs at the same time may both add a content; it counts once.
+    """
+    spark = docs.sparkSession
+    stored = lambda: read_ledger(spark, LEDGER, LEDGER_SCHEMA, source, store)
+    known = stored() if ledger_parts(spark, LEDGER, source, store) else None
+    append_part(update_ledger(docs, known), LEDGER, uuid.uuid4().hex, source, store)
+    return stored()
+
+
+def secret_report_job(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Secrets in all documents of a source folder; contents that earlier runs scanned are looked up."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    return secret_report(docs, staged(update_ledger(docs)))
+    return secret_report(docs, scan(docs, source, store))
