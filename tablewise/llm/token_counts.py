@@ -37,6 +37,8 @@ BLANK = "▁"
 MOST_STATES = 300_000
 MOST_CHUNKS = 1_000_000
 NEVER = float("-inf")
+#: Characters of a chunk read before the number of states is looked at again.
+STRETCH = 1 << 14
 CHUNK = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -49,11 +51,11 @@ class TokenTransducer:
         self.whole: dict[tuple[str | None, str], bool] = {}
         self._restart()
 
-    def _restart(self) -> None:
-        start = (None, "", ())
-        self.states = [start]
-        self.number = {start: 0}
-        self.moves: list[dict[str, tuple[int, int]]] = [{}]
+    def _restart(self, *states: tuple) -> None:
+        """Forget all compiled states but the start and the given ones."""
+        self.states = [(None, "", ()), *states]
+        self.number = {state: i for i, state in enumerate(self.states)}
+        self.moves: list[dict[str, tuple[int, int]]] = [{} for _ in self.states]
 
     def merged(self, text: str) -> list[str]:
         """The pieces left when the best-scored neighbours are merged again and again."""
@@ -99,12 +101,14 @@ class TokenTransducer:
         return move
 
     def count(self, chunk: str) -> int:
-        if len(self.states) > MOST_STATES:
-            self._restart()
         state = total = 0
-        for char in chunk:
-            state, emitted = self.moves[state].get(char) or self._compile(state, char)
-            total += emitted
+        for at in range(0, len(chunk), STRETCH):
+            if len(self.states) > MOST_STATES:
+                self._restart(*([self.states[state]] if state else []))
+                state = len(self.states) - 1
+            for char in chunk[at : at + STRETCH]:
+                state, emitted = self.moves[state].get(char) or self._compile(state, char)
+                total += emitted
         return total
 
 

@@ -35,6 +35,15 @@ def test_states_stay_few_on_unbroken_text():
     assert len(counts.transducer.states) == before
 
 
+def test_states_are_bounded_inside_a_long_chunk(model, monkeypatch):
+    monkeypatch.setattr(tc, "MOST_STATES", 500)
+    monkeypatch.setattr(tc, "STRETCH", 64)
+    transducer = tc.TokenTransducer(tc.chunk_counts(FILE).transducer.scores)
+    text = "".join(random.Random(7).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20_000))
+    assert transducer.count(tc.BLANK + text) == len(model.encode(text))
+    assert len(transducer.states) <= 500 + 2 * 64
+
+
 def test_all_documents(data_dir, spark, model, make_docs):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").unionByName(
         make_docs([(10**9, None), (10**9, "twice"), (10**9, "twice"), (None, "word " * 5000)])
