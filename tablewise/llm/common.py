@@ -73,7 +73,8 @@ def staged_by(df: DataFrame, keys: list[str]) -> DataFrame:
     before = spark.conf.get(DROP_SHUFFLES, None)
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
-        dealt.option("path", f"{checkpoint_dir(spark)}/{name}").saveAsTable(name)
+        # Whole texts lie here while later steps run, so they are packed tighter than other stages.
+        dealt.option("compression", "zstd").option("path", f"{checkpoint_dir(spark)}/{name}").saveAsTable(name)
     finally:
         spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
     table = spark.table(name)

@@ -131,7 +131,8 @@ def _places(met: DataFrame) -> DataFrame:
 
 def _matched(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The places of the later lines of the pairs that match word by word; ``texts`` has each document's key and text."""
-    pairs = staged(pairs)
+    spark = pairs.sparkSession
+    pairs, pairs_path = staged_at(pairs)
     both = F.array(F.struct(*PLACE), F.struct(*[F.col(x).alias(c) for x, c in zip(X_PLACE, PLACE)]))
     needed = (
         pairs.select(F.inline(both))
@@ -145,7 +146,7 @@ def _matched(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
         F.split("text", "\n"),
         lambda lines: F.transform("positions", lambda p: F.struct(p.alias("pos"), F.get(lines, p).alias("line"))),
     )
-    lines = staged(texts.select("doc_order", "doc_sig", F.inline(picked)).dropDuplicates(PLACE))
+    lines, lines_path = staged_at(texts.select("doc_order", "doc_sig", F.inline(picked)).dropDuplicates(PLACE))
     earlier = lines.select(*[F.col(c).alias(f"x_{c}") for c in lines.columns])
 
     def match(sets: Column) -> Column:
@@ -154,7 +155,10 @@ def _matched(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
     words = lambda name: F.array_distinct(words_of(F.col(name)))
     alike = let(F.struct(words("line").alias("this"), words("x_line").alias("that")), match)
-    return pairs.join(lines, PLACE).join(earlier, X_PLACE).where(alike).select(*PLACE).distinct()
+    found = staged(pairs.join(lines, PLACE).join(earlier, X_PLACE).where(alike).select(*PLACE).distinct())
+    remove_staged(spark, pairs_path)
+    remove_staged(spark, lines_path)
+    return found
 
 
 def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -183,12 +187,12 @@ def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFram
     met = posts.select(*fields, *[F.first(c).over(of_word).alias(f"x_{c}") for c in fields])
     met = met.select(F.struct(*fields).alias("this"), F.struct(*[F.col(f"x_{c}").alias(c) for c in fields]).alias("x"))
     first_met = met.where(_may_match(similarity))
-    settled = staged(_matched(_places(first_met), docs, similarity))
+    settled = _matched(_places(first_met), docs, similarity)
     # Both sides of this join are the same rows, which Spark then shuffles only once.
     marked = heads.join(settled.withColumn("settled", F.lit(SETTLED)), PLACE, "left")
     posts = _posts(marked, F.coalesce("settled", F.lit(0)))
     met = posts.alias("this").join(posts.alias("x"), F.col("this.word") == F.col("x.word")).where(_may_match(similarity))
-    matched = staged(_matched(_places(met), docs, similarity))
+    matched = _matched(_places(met), docs, similarity)
     remove_staged(spark, heads_path)
     return (
         copies.unionAll(settled)
