@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,6 +221,20 @@ def stream_low_rating_alerts(
 
 
 _REPORT_SOURCES = ("customer_orders", "runner_orders", "ratings")
+#: Arrivals lie in folders by ranges of so many order ids; ranges share this many folders in turn.
+ORDERS_PER_RANGE = 1 << 20
+RANGE_FOLDERS = 1024
+
+
+def _order_range() -> Column:
+    ranges = F.floor(F.col("order_id") / ORDERS_PER_RANGE)
+    return F.pmod(ranges, F.lit(RANGE_FOLDERS)).cast("int").alias("order_range")
+
+
+def _arrived(log: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of ``log`` for the ``touched`` orders, read only from the folders of their ranges."""
+    ranges = [r["order_range"] for r in touched.select(_order_range()).distinct().collect()]
+    return log.where(F.col("order_range").isin(ranges)).join(touched, "order_id", "left_semi")
 
 
 def stream_delivery_report(
@@ -231,6 +245,8 @@ def stream_delivery_report(
     The three feeds are read as one stream.  Every micro-batch stores its new
     rows, then rebuilds the report of just the orders it touched from all rows
     stored so far for them, and stores those report rows under its batch id.
+    Order ids rise with time, so a batch reads back the folders of recent orders
+    and of the few that late rows belong to, not the whole history.
     The current report holds, per order, the rows of the latest batch that
     touched it; an order that now has no report rows keeps none.
     """
@@ -240,17 +256,18 @@ def stream_delivery_report(
     arrivals = feeds[0]
     for feed in feeds[1:]:
         arrivals = arrivals.unionByName(feed, allowMissingColumns=True)
-    folder = stream_folder(spark, "stream_delivery_report", root, store)
+    arrivals = arrivals.select("*", _order_range())
+    folder = stream_folder(spark, "delivery_report_by_order_range", root, store)
     arrival_schema = arrivals.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_log_writer(f"{folder}/arrivals")(batch, batch_id)
+        batch_log_writer(f"{folder}/arrivals", "order_range")(batch, batch_id)
         touched = batch.select("order_id").distinct()
         batch_log_writer(f"{folder}/touched")(touched, batch_id)
         so_far = read_batch_log(spark, f"{folder}/arrivals", arrival_schema).where(
             F.col("batch_id") <= batch_id
         )
-        mine = so_far.join(touched, "order_id", "left_semi")
+        mine = _arrived(so_far, touched)
 
         def feed(name: str) -> DataFrame:
             cols = [f.name for f in schemas.RAW_TABLES[name].fields]

@@ -74,15 +74,17 @@ def run(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery
     return writer.trigger(**trigger).start()
 
 
-def batch_log_writer(path: str):
+def batch_log_writer(path: str, *folders: str):
     """A ``foreachBatch`` function storing each micro-batch under ``batch_id=<id>``.
 
+    Rows lie in a folder for each value of the columns ``folders``, if any are named.
+
     A replayed micro-batch (after a restart between writing and committing)
     overwrites its own folder, so the log holds every batch exactly once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy(*folders).parquet(f"{path}/batch_id={batch_id}")
 
     return write
 

@@ -10,6 +10,7 @@ order sessions are also checked against a plain Python sessionisation.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tablewise.plans import cleaning, couriers, loyalty, orders, reports
 from tablewise.sources.readers import Tables, read_table
 from tablewise.streaming import jobs
+from tablewise.streaming.runtime import batch_log_writer, read_batch_log
 from comparing import bag
 
 STREAMED = ["customer_orders", "runner_orders", "ratings", "purchases", "members"]
@@ -91,6 +93,20 @@ def test_streams_survive_restart(spark, split_source):
         assert bag(map(tuple, again.collect())) == rows, f"{name} changed on an idle rerun"
 
 
+def test_report_batches_read_only_touched_ranges(spark, tmp_path, capsys):
+    path, far = str(tmp_path / "arrivals"), 5 * jobs.ORDERS_PER_RANGE
+    rows = spark.createDataFrame([(1,), (2,), (far,), (far + 1,), (-1,)], "order_id long")
+    rows = rows.select("*", jobs._order_range())
+    batch_log_writer(path, "order_range")(rows, 0)
+    log = read_batch_log(spark, path, rows.schema)
+    found = jobs._arrived(log, spark.createDataFrame([(far,), (-1,)], "order_id long"))
+    assert {r.order_id for r in found.collect()} == {far, -1}
+    capsys.readouterr()
+    found.explain()
+    filters = re.search(r"PartitionFilters: \[([^\]]*)", capsys.readouterr().out)[1]
+    assert "order_range" in filters and "5" in filters
+
+
 def _python_sessions(rows, gap_seconds=3600):
     per_order = {}
     for customer, order, ts in rows:
