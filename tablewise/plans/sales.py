@@ -11,32 +11,45 @@ from tablewise.sources.readers import Tables
 def monthly_menu_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Items, revenue and buyers per month and product, per month, and over everything.
 
-    Sales are first added up by month, product and customer.  Each such row then
-    counts at all three levels, again by customer, which leaves the buyers of a level
-    as a plain count of rows.
+    Sales are first added up by month, product and customer.  Of each customer's rows,
+    the first in a month stands for a buyer of that month and the first of all for a
+    buyer overall.  Buyers of every level are then plain counts by month and product,
+    so few rows are left when the menu gives them names and prices.
     """
     month = F.trunc("order_date", "month").alias("sales_month")
     by_customer = (
         purchases.where("order_date is not null")
+        .join(F.broadcast(menu.select("product_id")), "product_id", "left_semi")
+        .groupBy(month, "product_id", "customer_id")
+        .agg(F.count("*").alias("items"))
+    )
+    before = F.lag("sales_month").over(Window.partitionBy("customer_id").orderBy("sales_month", "product_id"))
+    named = F.col("customer_id").isNotNull()
+    monthly = (
+        by_customer.withColumn("before", before)
+        .groupBy("sales_month", "product_id")
+        .agg(
+            F.sum("items").alias("items"),
+            F.count("customer_id").alias("of_product"),
+            F.count_if(named & ~F.col("before").eqNullSafe(F.col("sales_month"))).alias("of_month"),
+            F.count_if(named & F.col("before").isNull()).alias("of_all"),
+        )
         .join(menu.select("product_id", "product_name", "price"), "product_id")
-        .groupBy(month, "product_id", "product_name", "customer_id")
-        .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
     )
     keys = ["level", "sales_month", "product_id", "product_name"]
 
     def level(name: str, *kept: str):
-        return F.struct(F.lit(name).alias("level"), *[(F.col(k) if k in kept else F.lit(None)).alias(k) for k in keys[1:]])
+        shown = [(F.col(k) if k in kept else F.lit(None)).alias(k) for k in keys[1:]]
+        return F.struct(F.lit(name).alias("level"), *shown, F.col(f"of_{name}").alias("customers"))
 
     levels = F.array(level("product", *keys), level("month", "sales_month"), level("all"))
     totals = (
-        by_customer.select(F.explode(levels).alias("l"), "customer_id", "items", "revenue")
-        .groupBy(*[F.col(f"l.{k}").alias(k) for k in keys], "customer_id")
-        .agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
-        .groupBy(*keys)
+        monthly.select(F.explode(levels).alias("l"), "items", (F.col("items") * F.col("price")).alias("revenue"))
+        .groupBy(*[F.col(f"l.{k}").alias(k) for k in keys])
         .agg(
             F.sum("items").alias("items"),
             F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
-            F.count("customer_id").alias("customers"),
+            F.sum("l.customers").alias("customers"),
         )
     )
     last = Window.partitionBy("level", "product_id").orderBy("sales_month")

@@ -38,6 +38,14 @@ def test_monthly_sales_at_every_level(spark):
     assert sales.monthly_menu_sales(table.limit(0), menu).count() == 0
 
 
+def test_monthly_sales_move_each_buyer_once_a_product(spark, capsys):
+    table, menu = spark.createDataFrame([("A", DAY(2021, 1, 5), 1)], schemas.PURCHASES), spark.createDataFrame(MENU, schemas.MENU)
+    sales.monthly_menu_sales(table, menu).explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert any("customer_id" in line for line in moved)
+    assert not any("customer_id" in line and "level" in line for line in moved)
+
+
 def test_profiles_and_quarantine_are_stored_together(spark, tmp_path):
     root, home = str(tmp_path / "source"), str(tmp_path / "store")
     bought = [
