@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Pieces of an id list that count as ids: ASCII digits only, after trimming.
 DIGITS = r"^[0-9]+$"
 # The pickup text format the couriers' devices send.
-PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -50,14 +50,22 @@ def parse_pickup(c: str | Column) -> Column:
     The result has no time zone, so it does not depend on the session's, and
     impossible dates give NULL instead of an error.
     """
-    t = strip(c)
-    return F.when(t.rlike(PICKUP_PATTERN), t.try_cast("timestamp_ntz"))
+    return F.regexp_extract(strip(c), PICKUP_PATTERN, 0).try_cast("timestamp_ntz")
 
 
 def starts_with_digit(c: str | Column) -> Column:
     return F.coalesce(strip(col(c)).rlike("^[0-9]"), F.lit(False))
 
 
+def _after_zero(c: str | Column) -> Column:
+    """The trimmed text behind a '0', which changes no number and makes any other text start with 0.
+
+    With it a number is read by a single search.  Spark repeats a column's expression
+    wherever later steps name it, so this is worked out many times a row.
+    """
+    return F.concat(F.lit("0"), F.coalesce(strip(c), F.lit("")))
+
+
 def parse_distance(c: str | Column) -> Column:
     """Kilometres as DECIMAL(6,2): the leading number, rounded half up.
 
@@ -65,20 +73,13 @@ def parse_distance(c: str | Column) -> Column:
     9999.99.  Only three fraction digits decide a half-up rounding to two
     places, so the fraction is cut to three before the exact decimal cast.
     """
-    t = strip(col(c))
-    whole = F.regexp_extract(t, r"^([0-9]+)", 1)
-    frac = F.rpad(F.substring(F.regexp_extract(t, r"^[0-9]+\.([0-9]+)", 1), 1, 3), 3, "0")
-    exact = F.concat(whole, F.lit("."), frac).try_cast("decimal(38,3)")
-    rounded = F.round(exact, 2)
-    value = F.when(rounded <= F.lit(9999.99).cast("decimal(6,2)"), rounded.cast("decimal(6,2)"))
-    zero = F.lit(0).cast("decimal(6,2)")
-    return F.when(is_missing(c) | ~starts_with_digit(c), zero).otherwise(value)
+    number = F.regexp_extract(_after_zero(c), r"^0(?:[0-9]+(?:\.[0-9]{1,3})?)?", 0)
+    return number.try_cast("decimal(38,3)").try_cast("decimal(6,2)")
 
 
 def parse_duration(c: str | Column) -> Column:
     """Whole minutes: the leading digits of the trimmed text; 0 when none."""
-    digits = F.regexp_extract(strip(col(c)), r"^([0-9]+)", 1)
-    return F.when(is_missing(c) | (digits == ""), F.lit(0)).otherwise(digits.try_cast("int"))
+    return F.regexp_extract(_after_zero(c), "^[0-9]+", 0).try_cast("int")
 
 
 def id_pieces(c: str | Column) -> Column:

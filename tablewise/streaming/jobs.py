@@ -33,8 +33,7 @@ from tablewise.plans import loyalty
 from tablewise.plans.cleaning import clean_deliveries, clean_order_lists
 from tablewise.plans.couriers import low_rating_alerts
 from tablewise.plans.orders import order_sessions
-from tablewise.plans.reports import REPORT_COLUMNS, delivery_report
-from tablewise.sources import schemas
+from tablewise.plans.reports import REPORT_COLUMNS, delivery_report, delivery_report_from_clean
 from tablewise.sources.readers import Tables
 from tablewise.streaming.runtime import (
     batch_log_writer,
@@ -220,7 +219,12 @@ def stream_low_rating_alerts(
     return _append_table(spark, "stream_low_rating_alerts", root, alerts, store, trigger)
 
 
-_REPORT_SOURCES = ("customer_orders", "runner_orders", "ratings")
+#: The feeds of the report, with the columns it needs of their cleaned rows.
+_REPORT_SOURCES = {
+    "customer_orders": ["order_id", "customer_id", "pizza_id", "order_time"],
+    "runner_orders": ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"],
+    "ratings": ["order_id", "rating"],
+}
 #: Arrivals lie in folders by ranges of so many order ids; ranges share this many folders in turn.
 ORDERS_PER_RANGE = 1 << 20
 RANGE_FOLDERS = 1024
@@ -242,49 +246,49 @@ def stream_delivery_report(
 ) -> DataFrame:
     """Delivered-order report rows kept current as pizza rows, runs and ratings arrive.
 
-    The three feeds are read as one stream.  Every micro-batch stores its new
-    rows, then rebuilds the report of just the orders it touched from all rows
-    stored so far for them, and stores those report rows under its batch id.
+    The three feeds are cleaned and read as one stream.  Every micro-batch stores
+    what the report needs of its new rows, then rebuilds the report of just the
+    orders it touched from these rows and the earlier ones of the same orders, and
+    stores those report rows under its batch id.
     Order ids rise with time, so a batch reads back the folders of recent orders
     and of the few that late rows belong to, not the whole history.
     The current report holds, per order, the rows of the latest batch that
     touched it; an order that now has no report rows keeps none.
     """
-    feeds = [
-        read_stream(spark, root, name).withColumn("__feed", F.lit(name)) for name in _REPORT_SOURCES
-    ]
+    cleaned = {
+        "customer_orders": clean_order_lists(read_stream(spark, root, "customer_orders")),
+        "runner_orders": clean_deliveries(read_stream(spark, root, "runner_orders")),
+        "ratings": read_stream(spark, root, "ratings"),
+    }
+    feeds = [cleaned[name].select(*cols, F.lit(name).alias("__feed")) for name, cols in _REPORT_SOURCES.items()]
     arrivals = feeds[0]
     for feed in feeds[1:]:
         arrivals = arrivals.unionByName(feed, allowMissingColumns=True)
     arrivals = arrivals.select("*", _order_range())
-    folder = stream_folder(spark, "delivery_report_by_order_range", root, store)
+    folder = stream_folder(spark, "delivery_report_of_cleaned_rows", root, store)
     arrival_schema = arrivals.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_log_writer(f"{folder}/arrivals", "order_range")(batch, batch_id)
-        touched = batch.select("order_id").distinct()
-        batch_log_writer(f"{folder}/touched")(touched, batch_id)
-        so_far = read_batch_log(spark, f"{folder}/arrivals", arrival_schema).where(
-            F.col("batch_id") <= batch_id
+        log = read_batch_log(spark, f"{folder}/arrivals", arrival_schema)
+        mine = log.where(F.col("batch_id") == batch_id)
+        if batch_id > 0:
+            earlier = log.where(F.col("batch_id") < batch_id)
+            mine = mine.unionByName(_arrived(earlier, mine.select("order_id").distinct()))
+        report = delivery_report_from_clean(
+            *(mine.where(F.col("__feed") == name).select(*cols) for name, cols in _REPORT_SOURCES.items())
         )
-        mine = _arrived(so_far, touched)
-
-        def feed(name: str) -> DataFrame:
-            cols = [f.name for f in schemas.RAW_TABLES[name].fields]
-            return mine.where(F.col("__feed") == name).select(*cols)
-
-        report = delivery_report(feed("customer_orders"), feed("runner_orders"), feed("ratings"))
         batch_log_writer(f"{folder}/report")(report, batch_id)
 
     writer = arrivals.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
     run(writer, trigger)
-    touched = read_batch_log(
-        spark, f"{folder}/touched", T.StructType([T.StructField("order_id", T.LongType())])
-    )
-    last = touched.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+    # Rows of the first batch replace none.
+    later = read_batch_log(spark, f"{folder}/arrivals", arrival_schema).where(F.col("batch_id") > 0)
+    last = later.groupBy("order_id").agg(F.max("batch_id").alias("last_batch"))
     report_schema = delivery_report(*(Tables(spark, root).get(n) for n in _REPORT_SOURCES)).schema
     report = read_batch_log(spark, f"{folder}/report", report_schema)
-    return report.join(last, ["order_id", "batch_id"], "left_semi").select(*REPORT_COLUMNS)
+    replaced = (report["order_id"] == last["order_id"]) & (report["batch_id"] < last["last_batch"])
+    return report.join(last, replaced, "left_anti").select(*REPORT_COLUMNS)
 
 
 __all__ = [

@@ -107,6 +107,15 @@ def test_report_batches_read_only_touched_ranges(spark, tmp_path, capsys):
     assert "order_range" in filters and "5" in filters
 
 
+def test_report_keeps_only_what_it_needs(spark, data_dir, tmp_path):
+    jobs.stream_delivery_report(spark, os.path.join(data_dir, "odd"), str(tmp_path))
+    (kept,) = tmp_path.glob("*/arrivals")
+    columns = {"order_id", "customer_id", "pizza_id", "order_time", "runner_id", "pickup_time", "distance", "duration"}
+    assert set(spark.read.parquet(str(kept)).columns) == columns | {
+        "cancellation", "rating", "__feed", "order_range", "batch_id"
+    }
+
+
 def _python_sessions(rows, gap_seconds=3600):
     per_order = {}
     for customer, order, ts in rows:
