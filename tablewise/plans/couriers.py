@@ -21,6 +21,7 @@ from tablewise.functions.columns import (
     whole_seconds,
     strip,
 )
+from tablewise.llm.common import staged_by
 from tablewise.plans.cleaning import clean_deliveries, delivered_runs
 from tablewise.functions.sqltext import CLEAN_RUNS, SPEED_E12, missing, rounded
 from tablewise.sources.readers import Tables
@@ -212,38 +213,49 @@ def robust_courier_speed(runner_orders: DataFrame) -> DataFrame:
     within three deviations of the mean; passes repeat until no courier
     drops a speed.  Only a one-row "anything dropped?" probe reaches the
     driver, and each state is checkpointed so the loop's lineage stays short.
+
+    Trips of equal distance and duration are counted, and the counts dealt out
+    by courier once.  A very busy courier is then no larger than the number of
+    different trips, and a pass moves only the states between machines.
     """
     runs = delivered_runs(runner_orders).where(
         (F.col("distance") > 0) & (F.col("duration") > 0) & F.col("runner_id").isNotNull()
     )
-    speeds = cut_lineage(
-        runs.select("runner_id", speed_kmh("distance", "duration").alias("exact")).withColumn(
-            "speed", F.col("exact").cast("double")
-        )
+    trips = staged_by(
+        runs.groupBy("runner_id", "distance", "duration").agg(F.count(F.lit(1)).alias("n")), ["runner_id"]
     )
+    exact = speed_kmh("distance", "duration")
+    speeds = trips.select("runner_id", "n", exact.alias("exact"), exact.cast("double").alias("speed"))
 
-    def summarise(df: DataFrame) -> DataFrame:
-        return df.groupBy("runner_id").agg(
-            F.count(F.lit(1)).alias("kept"),
+    def clipped(state: DataFrame) -> DataFrame:
+        """Figures of the speeds that ``state`` keeps, summed as distances from its mean, which rounds least."""
+        off, n = F.col("speed") - F.col("m"), F.sum("n")
+        inside = speeds.join(state.select("runner_id", "lo", "hi", "m", "s"), "runner_id").where(
+            F.col("speed").between(F.col("lo"), F.col("hi"))
+            & (F.abs(F.col("speed") - F.col("m")) <= F.col("s") * CLIP_SIGMAS + ROUNDING)
+        )
+        sums = inside.groupBy("runner_id").agg(
+            n.alias("kept"),
             F.min("speed").alias("lo"),
             F.max("speed").alias("hi"),
-            F.avg("speed").alias("m"),
-            F.stddev_pop("speed").alias("s"),
-            F.sum("exact").alias("total"),
+            F.max("m").alias("m"),
+            (F.sum(off * F.col("n")) / n).alias("d"),
+            (F.sum(off * off * F.col("n")) / n).alias("v"),
+            F.sum(F.col("exact") * F.col("n").cast("decimal(17,0)")).alias("total"),
         )
-
-    first = summarise(speeds)
-    state = cut_lineage(
-        first.select("*", F.col("kept").alias("trips"), F.lit(0).alias("passes"))
+        spread = F.sqrt(F.greatest(F.col("v") - F.col("d") * F.col("d"), F.lit(0.0)))
+        return sums.select("runner_id", "kept", "lo", "hi", (F.col("m") + F.col("d")).alias("m"), spread.alias("s"), "total")
+
+    everything = speeds.groupBy("runner_id").agg(
+        F.min("speed").alias("lo"),
+        F.max("speed").alias("hi"),
+        (F.sum(F.col("speed") * F.col("n")) / F.sum("n")).alias("m"),
+        F.lit(float("inf")).alias("s"),
     )
+    state = cut_lineage(clipped(everything).select("*", F.col("kept").alias("trips"), F.lit(0).alias("passes")))
     while True:
-        inside = speeds.join(state.select("runner_id", "lo", "hi", "m", "s"), "runner_id").where(
-            F.col("speed").between(F.col("lo"), F.col("hi"))
-            & (F.abs(F.col("speed") - F.col("m")) <= F.col("s") * CLIP_SIGMAS + ROUNDING)
-        )
-        summary = summarise(inside.select("runner_id", "speed", "exact"))
         prior = state.select("runner_id", "trips", "passes", F.col("kept").alias("before"))
-        nxt = prior.join(summary, "runner_id", "left")
+        nxt = prior.join(clipped(state), "runner_id", "left")
         dropped = F.coalesce(F.col("kept"), F.lit(0)) < F.col("before")
         nxt = cut_lineage(
             nxt.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions import columns
 from tablewise.operators.relational import number_rows
+from tablewise.llm import common
 from tablewise.plans import approximate, couriers, ingredients, loyalty, models, pricing
 from tablewise.sources import schemas, store
 
@@ -108,6 +109,16 @@ def test_equal_speeds_are_all_kept(spark):
     assert (got.trips, got.kept, got.robust_speed) == (3, 3, 28.91)
 
 
+def test_equal_trips_are_counted_not_repeated(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(couriers, "staged_by", lambda df, keys: kept.append(common.staged_by(df, keys)) or kept[0])
+    trips = [(k, "5km", "10") for k in range(30)] + [(30 + k, "6km", "10") for k in range(30)] + [(60, "90km", "10")]
+    _, runs = delivery_tables(spark, [(1, 1, None, None)], trips)
+    (got,) = couriers.robust_courier_speed(runs).collect()
+    assert (got.trips, got.kept, got.passes, got.robust_speed) == (61, 60, 1, 33.0)
+    assert kept[0].count() == 3
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_missing_extras_cost_nothing(spark, ansi):
     orders, runs = delivery_tables(spark, [(1, 1, None, None), (1, 2, "", "1, 4")], [(1, "5km", "10")])
