@@ -5,8 +5,8 @@ A line is the set of its words.  Two lines match at a Jaccard similarity of
 document id, or further down in the same document).  With words ordered by
 rarity, matching lines share one of their first few, so only lines that meet on
 such a word are compared, and only while their lengths and the places of that
-word still allow a match.  Two bitmaps of each set then bound how much two lines
-differ, and the lines that pass are compared word by word.
+word still allow a match.  A bitmap of each set, two for long lines, then bounds how
+much two lines differ, and the lines that pass are compared word by word.
 
 Of equal sets only the first takes part in the join.  Each line is first tried
 against the earliest one that it meets on each word; what that settles is not
@@ -20,6 +20,8 @@ get the same result; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from tablewise.llm.common import WHITE, doc_order, doc_sig, let, remove_staged,
 SIMILARITY = 0.8
 #: Words are ordered by how often their share of so many groups occurs (a power of two).
 WORD_GROUPS = 1 << 17
+#: Lines of so many words have a second bitmap, as they fill the first one.
+LONG_LINE = 64
 #: Added to ``at`` in the posts of settled lines: past any size, so they match nothing earlier any more.
 SETTLED = 1 << 30
 
@@ -75,13 +79,12 @@ def _line_features(line: Column, rarity: Column, similarity: float) -> Column:
         """A word's number: first its level of rarity, then 48 bits of its hash."""
         return F.shiftleft(F.get(rarity, _group(h)).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(h, 16))
 
-    def bitmap(words: Column, half: int) -> Column:
-        """The parity of the words that fall on each of 64 bits, for one half of all words."""
-        # The place of a word's bit among 128; those of the other half add nothing.
-        place = lambda w: F.shiftright(w, 32).bitwiseAND(F.lit(127)).cast("int")
-        bit = lambda w: F.when(
-            F.shiftright(w, 38).bitwiseAND(F.lit(1)) == half, F.call_function("shiftleft", F.lit(1).cast("long"), place(w))
-        ).otherwise(F.lit(0).cast("long"))
+    one = F.lit(1).cast("long")
+
+    def bitmap(words: Column, counts: Callable[[Column], Column]) -> Column:
+        """The parity of the words that fall on each of 64 bits; ``counts`` gives 1 for those that take part, else 0."""
+        # A shift by any integer goes by its last six bits.
+        bit = lambda w: F.call_function("shiftleft", counts(w), F.hash(w))
         return F.aggregate(words, F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(bit(w)))
 
     def features(words: Column) -> Column:
@@ -89,8 +92,10 @@ def _line_features(line: Column, rarity: Column, similarity: float) -> Column:
         return F.struct(
             F.xxhash64(words).alias("set_hash"),
             F.size(words).alias("size"),
-            bitmap(words, 0).alias("bits"),
-            bitmap(words, 1).alias("more_bits"),
+            bitmap(words, lambda w: one).alias("bits"),
+            F.when(F.size(words) >= LONG_LINE, bitmap(words, lambda w: w.bitwiseAND(one)))
+            .otherwise(F.lit(0).cast("long"))
+            .alias("more_bits"),
             F.transform(first, lambda w: w.bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("words"),
         )
 
@@ -109,7 +114,11 @@ def _may_match(similarity: float) -> Column:
     this, x = (lambda name: F.col(f"this.{name}")), (lambda name: F.col(f"x.{name}"))
     need = _least_shared(this("size"), x("size"), similarity)
     rest = F.least(this("size") - this("at"), x("size") - x("at").bitwiseAND(F.lit(SETTLED - 1)))
-    differ = F.bit_count(this("bits").bitwiseXOR(x("bits"))) + F.bit_count(this("more_bits").bitwiseXOR(x("more_bits")))
+    bits, half = this("bits").bitwiseXOR(x("bits")), this("more_bits").bitwiseXOR(x("more_bits"))
+    # The second bitmap has half of the words; without it, the first one has the other half.
+    differ = F.when(
+        F.least(this("size"), x("size")) >= LONG_LINE, F.bit_count(half) + F.bit_count(bits.bitwiseXOR(half))
+    ).otherwise(F.bit_count(bits))
     same_text = (x("doc_sig") == this("doc_sig")) & (x("pos") < this("pos"))
     earlier = (x("doc_order") < this("doc_order")) | (
         (x("doc_order") == this("doc_order")) & ((x("doc_sig") < this("doc_sig")) | same_text)
@@ -175,7 +184,7 @@ def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFram
         .select(*PLACE, "f.*")
     )
     heads, heads_path = staged_at(
-        lines.groupBy(*SET).agg(F.min(F.struct(*PLACE, "words")).alias("head")).select(*SET, "head.*")
+        lines.groupBy(*SET).agg(F.min(F.struct(*PLACE, "words")).alias("head")).select(*SET[1:], "head.*")
     )
     copies = staged(lines.select(*PLACE).distinct().join(heads.select(*PLACE), PLACE, "left_anti"))
     remove_staged(spark, lines_path)
@@ -183,17 +192,20 @@ def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFram
     posts = _posts(heads)
     fields = [c for c in posts.columns if c != "word"]
     # The lines of a word pass through as a stream.  Taken column by column, rows are shuffled as they are.
-    of_word = Window.partitionBy("word").orderBy(*PLACE)
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    of_word = Window.partitionBy("word").orderBy(*PLACE).rowsBetween(*whole)
     met = posts.select(*fields, *[F.first(c).over(of_word).alias(f"x_{c}") for c in fields])
     met = met.select(F.struct(*fields).alias("this"), F.struct(*[F.col(f"x_{c}").alias(c) for c in fields]).alias("x"))
     first_met = met.where(_may_match(similarity))
     settled = _matched(_places(first_met), docs, similarity)
+    # Stored, so that what this join shuffles is gone before the posts are shuffled.
+    marked, marked_path = staged_at(heads.join(settled.withColumn("settled", F.lit(SETTLED)), PLACE, "left"))
+    remove_staged(spark, heads_path)
     # Both sides of this join are the same rows, which Spark then shuffles only once.
-    marked = heads.join(settled.withColumn("settled", F.lit(SETTLED)), PLACE, "left")
     posts = _posts(marked, F.coalesce("settled", F.lit(0)))
     met = posts.alias("this").join(posts.alias("x"), F.col("this.word") == F.col("x.word")).where(_may_match(similarity))
     matched = _matched(_places(met), docs, similarity)
-    remove_staged(spark, heads_path)
+    remove_staged(spark, marked_path)
     return (
         copies.unionAll(settled)
         .unionAll(matched)

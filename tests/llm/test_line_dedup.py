@@ -52,3 +52,28 @@ def test_documents_without_id_keep_apart(make_docs):
     docs = make_docs([(1, "one two three"), (None, "one two three\n9200"), (None, "four five six\nlast 143611")])
     got = sorted(r.text for r in line_dedup.cleaned_documents(docs).collect())
     assert got == ["9200", "four five six\nlast 143611", "one two three"]
+
+
+def test_lines_around_the_second_bitmap(make_docs):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(900)]
+    line = rng.sample(base, line_dedup.LONG_LINE + 4)
+    texts = []
+    for i in range(120):
+        words = [w if rng.random() > 0.12 else rng.choice(base) for w in line]
+        texts.append(" ".join(words[: rng.randrange(line_dedup.LONG_LINE - 12, len(words) + 1)]))
+    rows = list(enumerate(texts))
+    assert {r.doc_id: r.text for r in line_dedup.cleaned_documents(make_docs(rows)).collect()} == plain(dict(rows))
+
+
+def test_marked_lines_are_stored_before_they_are_compared(make_docs, monkeypatch):
+    # Else the shuffled rows of the marking join stay on disk beside those of the comparison.
+    joins, places = [], line_dedup._places
+
+    def spy(met):
+        joins.append(met._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return places(met)
+
+    monkeypatch.setattr(line_dedup, "_places", spy)
+    line_dedup.cleaned_documents(make_docs([(1, "one two three"), (2, "one two three\nfour")])).collect()
+    assert joins == [0, 1]
